@@ -16,6 +16,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Response bodies may repeat a key; JSON parsers keep the last one, so does VARIANT.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -40,6 +42,7 @@ def build_session(master: str | None = None, app_name: str = "encore",
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings that are safe to change at runtime."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
