@@ -36,3 +36,11 @@ API_RESPONSES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
     T.StructField("duration_ms", T.LongType()), T.StructField("body", T.StringType()),
 ])
+
+SCROBBLES = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("listener_id", T.LongType()),
+    T.StructField("track_id", T.StringType()), T.StructField("artist_name", T.StringType()),
+    T.StructField("track_name", T.StringType()), T.StructField("album_name", T.StringType()),
+    T.StructField("played_at", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("source", T.StringType()), T.StructField("ms_played", T.LongType()),
+])
