@@ -20,16 +20,20 @@ def unique_plays(scrobbles: DataFrame, cols: Sequence[str] = ("listener_id", "tr
                  require_track: bool = True, require_played: bool = True) -> DataFrame:
     """One row per event_id among rows with played_at (and track_id) set.
 
-    Redelivered copies of an event agree on listener, track and play time, so a hash
-    distinct on (event_id, cols) is exact and avoids a sort. Use ``first_deliveries``
-    when a column that may differ between copies is needed.
+    Once rows without a track or play time are dropped, redelivered copies of an event
+    agree on listener, track and play time, so a hash distinct on (event_id, cols) is
+    exact and avoids a sort. A copy may lack the track another copy has, so when
+    tracks are not required the earliest delivery decides (``first_deliveries``).
     """
+    cols = [c for c in cols if c != "event_id"]
+    if not require_track and "track_id" in cols:
+        firsts = first_deliveries(scrobbles, cols, require_track=False, require_played=require_played)
+        return firsts.select("event_id", *cols)
     df = scrobbles
     if require_played:
         df = df.filter(F.col("played_at").isNotNull())
     if require_track:
         df = df.filter(F.col("track_id").isNotNull())
-    cols = [c for c in cols if c != "event_id"]
     return df.select("event_id", *cols).distinct()
 
 

@@ -65,3 +65,16 @@ def load_track_catalog(spark: SparkSession, base: str, target: str | None = None
     good.write.mode("overwrite").parquet(f"{root}/tracks")
     bad.write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/tracks").select(*ops.CATALOG_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the deduplicated play table.
+DEDUP_SCROBBLES_SQL = """
+SELECT event_id, p.listener_id AS listener_id, p.track_id AS track_id, p.artist_name AS artist_name,
+       p.track_name AS track_name, p.album_name AS album_name, p.played_at AS played_at,
+       first_received_at, p.source AS source, p.ms_played AS ms_played, copies,
+       CASE WHEN p.played_at IS NULL THEN NULL ELSE first_received_at - p.played_at > INTERVAL 1 HOUR END AS late
+FROM (SELECT event_id, arg_min(struct_pack(listener_id, track_id, artist_name, track_name, album_name, played_at,
+                                           source, ms_played), received_at) AS p,
+             min(received_at) AS first_received_at, count(*) AS copies
+      FROM scrobbles GROUP BY event_id)
+"""

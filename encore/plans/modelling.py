@@ -44,10 +44,55 @@ def listener_features(spark: SparkSession, base: str) -> DataFrame:
 def listener_engagement_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily active listeners and plays."""
     t = Tables(spark, base)
-    return ops.listener_engagement_daily(unique_plays(t.scrobbles, require_track=False), t.listeners)
+    plays = unique_plays(t.scrobbles, cols=("listener_id", "played_at"), require_track=False)
+    return ops.listener_engagement_daily(plays, t.listeners)
 
 
 def market_genre_share(spark: SparkSession, base: str) -> DataFrame:
     """Monthly genre share of plays per listener country."""
     t = Tables(spark, base)
     return ops.market_genre_share(unique_plays(t.scrobbles), t.listeners, t.track_catalog)
+
+
+# Reference SQL (DuckDB dialect) stating what the analytics jobs return; tests compare them.
+_CREDITED = r"""
+credited AS (
+  SELECT track_id, arg_min(artist, row_id) AS artist FROM (
+    SELECT track_id, row_id,
+           coalesce(nullif(regexp_extract(artists, '^\s*\[\s*''([^''\\]*)''', 1), ''),
+                    nullif(regexp_extract(artists, '^\s*\[\s*"([^"\\]*)"', 1), '')) AS artist
+    FROM track_catalog)
+  WHERE artist IS NOT NULL GROUP BY track_id)
+"""
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH {_CREDITED},
+genres AS (SELECT track_id, list_sort(list_distinct(list(track_genre))) AS genres FROM track_catalog GROUP BY track_id),
+firsts AS (SELECT event_id, arg_min(struct_pack(listener_id, track_id, played_at, ms_played), received_at) AS p
+           FROM scrobbles WHERE track_id IS NOT NULL AND played_at IS NOT NULL GROUP BY event_id)
+SELECT f.event_id, f.p.listener_id AS listener_id, f.p.track_id AS track_id, c.artist, g.genres,
+       f.p.played_at AS played_at, CAST(date_trunc('month', f.p.played_at) AS DATE) AS play_month,
+       f.p.ms_played AS ms_played
+FROM firsts f JOIN genres g ON g.track_id = f.p.track_id LEFT JOIN credited c ON c.track_id = f.p.track_id
+"""
+
+LISTENER_ENGAGEMENT_DAILY_SQL = """
+WITH plays AS (SELECT DISTINCT event_id, listener_id, CAST(played_at AS DATE) AS day FROM scrobbles
+               WHERE played_at IS NOT NULL)
+SELECT day, count(*) AS plays, count(DISTINCT listener_id) AS active_listeners,
+       count(*) / count(DISTINCT listener_id) AS plays_per_listener,
+       count(DISTINCT CASE WHEN l.plan IN ('premium', 'family', 'student') THEN p.listener_id END) AS premium_active
+FROM plays p LEFT JOIN listeners l USING (listener_id) GROUP BY day
+"""
+
+MARKET_GENRE_SHARE_SQL = """
+WITH plays AS (SELECT DISTINCT s.event_id, s.listener_id, s.track_id, s.played_at FROM scrobbles s
+               WHERE s.played_at IS NOT NULL AND s.track_id IS NOT NULL
+                 AND s.track_id IN (SELECT track_id FROM track_catalog)),
+mp AS (SELECT p.*, l.country AS market, CAST(date_trunc('month', p.played_at) AS DATE) AS month
+       FROM plays p JOIN listeners l USING (listener_id) WHERE l.country IS NOT NULL),
+totals AS (SELECT market, month, count(DISTINCT event_id) AS total FROM mp GROUP BY ALL),
+genres AS (SELECT DISTINCT track_id, track_genre AS genre FROM track_catalog WHERE track_genre IS NOT NULL)
+SELECT market, month, genre, count(DISTINCT event_id) AS plays, count(DISTINCT event_id) / any_value(total) AS share
+FROM mp JOIN genres USING (track_id) JOIN totals USING (market, month) GROUP BY market, month, genre
+"""

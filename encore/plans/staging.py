@@ -94,3 +94,25 @@ def staging_as_of(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     when = as_utc(as_of) if as_of is not None else None
     final, _, _ = ops.apply_changes(t.staging_raw, t.staging_changes, as_of=when)
     return final
+
+
+# Reference SQL (DuckDB dialect) for the read-only staging views.
+STAGING_READ_SQL = """
+SELECT id, file_name, substr(data_content, 1, 30) || '...' AS preview, loaded_at FROM staging_raw ORDER BY id
+"""
+
+STAGING_COUNT_SQL = "SELECT count(*) AS row_count FROM staging_raw"
+
+STAGING_DELETE_SQL = """
+SELECT id, data_content, file_name, loaded_at FROM staging_raw
+WHERE id NOT IN (SELECT target_id FROM staging_changes
+                 WHERE lower(trim(op)) = 'delete' AND target_id IS NOT NULL)
+"""
+
+STAGING_UPDATE_SQL = """
+WITH ups AS (SELECT target_id AS id, arg_max(struct_pack(c := data_content), (batch_id, change_id)) AS u
+             FROM staging_changes WHERE lower(trim(op)) = 'update' AND target_id IS NOT NULL GROUP BY target_id)
+SELECT r.id, CASE WHEN ups.id IS NOT NULL THEN ups.u.c ELSE r.data_content END AS data_content, r.file_name,
+       r.loaded_at
+FROM staging_raw r LEFT JOIN ups USING (id)
+"""
