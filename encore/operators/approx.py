@@ -10,19 +10,26 @@ from pyspark.sql import functions as F
 
 from encore.operators.plays import track_genres
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: about 0.8% relative error on large counts; small
+# cardinalities are kept as exact coupon lists inside the sketch.
+HLL_LG_K = 14
 # Accuracy parameter of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 # Counters kept per partition by the heavy-hitter summary; undercount <= N / (k + 1).
 HEAVY_HITTER_COUNTERS = 1_000
 
 
-def approx_distinct_listeners(plays: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per (track, month)."""
+def listener_sketches(plays: DataFrame) -> DataFrame:
+    """Mergeable HLL sketches of listeners per (track, month), for storing and rolling up."""
     month = F.trunc(F.to_date("played_at"), "month")
     return (plays.groupBy("track_id", month.alias("month"))
-                 .agg(F.approx_count_distinct("listener_id", DISTINCT_RSD).alias("listeners_est")))
+                 .agg(F.hll_sketch_agg("listener_id", HLL_LG_K).alias("sketch")))
+
+
+def approx_distinct_listeners(plays: DataFrame) -> DataFrame:
+    """Estimated distinct listeners per (track, month) from HLL sketches."""
+    return listener_sketches(plays).select(
+        "track_id", "month", F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("listeners_est"))
 
 
 def approx_play_quantiles(values: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 CSV is written the way Python's csv module writes it: fields quoted when they hold the
 delimiter, quotes or line breaks, quotes doubled, a header row, CRLF line ends, and
-empty text quoted so it reads back as empty rather than missing. Readers use the same
-options plus ``multiLine`` so quoted line breaks survive.
+empty text quoted. Readers use the same options plus ``multiLine`` so quoted line
+breaks survive. Spark's CSV reader does not tell a quoted empty field from a missing
+one, so empty text reads back as null; every other value round-trips exactly.
 """
 
 from __future__ import annotations
