@@ -76,7 +76,7 @@ def heavy_hitters(plays: DataFrame, share: float = 0.01, slack: float = 0.001,
     if (counters + 1) * slack < 1:
         raise ValueError("counters too few for the requested slack")
     summary = (plays.select("track_id").mapInPandas(_misra_gries(counters), "track_id string, count long")
-                    .groupBy("track_id").agg(F.sum("count").alias("count"))).persist()
+                    .groupBy("track_id").agg(F.sum("count").alias("count"))).checkpoint()
     n = summary.filter(F.col("track_id").isNull()).first()
     total = int(n["count"]) if n is not None and n["count"] is not None else 0
     out = summary.filter(F.col("track_id").isNotNull() & (F.col("count") >= (share - slack) * total))

@@ -26,7 +26,7 @@ def index_ids(df: DataFrame, col: str, idx: str) -> DataFrame:
     return dense_ids(df.select(col).distinct(), [F.col(col)], 0, idx).withColumn(idx, F.col(idx).cast("int"))
 
 
-def train_als(counts: DataFrame, rank: int = 8, reg: float = 5.0, alpha: float = 2.0, iterations: int = 15,
+def train_als(counts: DataFrame, rank: int = 8, reg: float = 5.0, alpha: float = 2.0, iterations: int = 10,
               seed: int = 7) -> ALSModel:
     als = ALS(userCol="u", itemCol="i", ratingCol="n", implicitPrefs=True, rank=rank, regParam=reg,
               alpha=alpha, maxIter=iterations, seed=seed, coldStartStrategy="drop", nonnegative=False)

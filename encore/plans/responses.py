@@ -45,14 +45,17 @@ def write_landing(classified: DataFrame, target: str) -> tuple[str, str]:
     Both tables are replaced on every run, so a rerun never duplicates rows.
     """
     raw, quarantine = f"{target}/raw", f"{target}/quarantine"
+    classified = classified.persist()
     (classified.filter(F.col("status") == "ok")
                .select("response_id", "request_key", "fetched_at", "http_status", "duration_ms", "body",
                        "source", "method", "fetch_date")
+               .repartition("source", "method", "fetch_date")
                .write.mode("overwrite").partitionBy("source", "method", "fetch_date").parquet(raw))
     (classified.filter(F.col("status") == "rejected")
                .select("response_id", "source", "method", "request_key", "fetched_at", "fetch_date",
                        "http_status", "duration_ms", "reason", "error_message", "body")
                .write.mode("overwrite").parquet(quarantine))
+    classified.unpersist()
     return raw, quarantine
 
 

@@ -27,8 +27,10 @@ class Tables:
     """Lazy accessor: ``Tables(spark, base).scrobbles`` reads ``scrobbles.parquet``."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
+        from encore.session import checkpoint_dir, prepare
+        self.spark = prepare(spark)
         self.base = base
+        checkpoint_dir(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
