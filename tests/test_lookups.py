@@ -131,7 +131,6 @@ def test_search_and_best_artist_match(spark, request, which):
 
 def test_search_treats_wildcards_literally_and_ranks_exact_first(spark):
     from encore.operators import search
-    from pyspark.sql import functions as F
     q = spark.createDataFrame([("50%",), ("a_b",), ("",)], "request_key string")
     items = spark.createDataFrame([("t1", "50% Off"), ("t2", "500 Days"), ("t3", "a_b"), ("t4", "axb"),
                                    ("t5", "Ca_b")], "track_id string, name string")

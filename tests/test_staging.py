@@ -2,7 +2,6 @@ import datetime as dt
 
 import pytest
 
-from encore.operators import staging as ops
 from encore.plans import staging
 from tests import brute
 
