@@ -12,10 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.sources import snapshots
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``source_dir`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                 .option("latestFirst", "false").parquet(source_dir))
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
+                files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of ``source_dir`` as a stream, oldest file first.
+
+    ``files_per_batch`` caps the files taken by one micro-batch (default: all that
+    have arrived).
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -14,15 +14,15 @@ RESULT_COLUMNS = ["response_id", "source", "method", "fetched_at", "status", "re
 
 
 def start_landing(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Land new response files from ``source_dir`` into ``target/raw`` and ``target/quarantine``."""
     raw, quarantine, seen = f"{target}/raw", f"{target}/quarantine", f"{target}/landed_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prior = earlier_batches(session, seen, batch_id, "response_id long, fetch_date date, batch_id long")
-        classified = classify_landing(batch)
-        fresh = classified.join(prior.select("response_id", "fetch_date"), ["response_id", "fetch_date"],
+        prior = earlier_batches(session, seen, batch_id, "response_id long, fetch_month date, batch_id long")
+        classified = classify_landing(batch).withColumn("fetch_month", F.trunc("fetch_date", "month"))
+        fresh = classified.join(prior.select("response_id", "fetch_month"), ["response_id", "fetch_month"],
                                 "left_anti").persist()
         write_batch(fresh.filter(F.col("status") == "ok").select(
             "response_id", "request_key", "fetched_at", "http_status", "duration_ms", "body", "source", "method",
@@ -31,10 +31,11 @@ def start_landing(spark: SparkSession, source_dir: str, target: str, checkpoint:
         write_batch(fresh.filter(F.col("status") == "rejected").select(
             "response_id", "source", "method", "request_key", "fetched_at", "fetch_date", "http_status",
             "duration_ms", "reason", "error_message", "body"), quarantine, batch_id)
-        write_batch(fresh.select("response_id", "fetch_date"), seen, batch_id, ["fetch_date"])
+        write_batch(fresh.select("response_id", "fetch_month"), seen, batch_id, ["fetch_month"])
         fresh.unpersist()
 
-    return run_batches(file_stream(spark, source_dir, API_RESPONSES), handle, checkpoint, available_now)
+    stream = file_stream(spark, source_dir, API_RESPONSES, files_per_batch)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def landed(spark: SparkSession, target: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streams over delivered play events: deduplication, five-minute charts, track totals.
 
 A redelivered copy has the same event_id and played_at as the first delivery, so keys
-already seen are kept as (event_id, play_date) partitioned by play_date: the anti join
-of a micro-batch only reads the dates that occur in it (dynamic partition pruning), and
-lateness of any size is handled exactly.
+already seen are kept as (event_id, play_month) partitioned by play month: the anti
+join of a micro-batch only reads the months that occur in it (dynamic partition
+pruning), and lateness of any size is handled exactly.
 """
 
 from __future__ import annotations
@@ -30,21 +30,22 @@ def _new_events(batch: DataFrame, batch_id: int, seen: str, require_track: bool)
     cols = [c for c in SCROBBLES.fieldNames() if c != "event_id"]
     firsts = (rows.groupBy("event_id").agg(F.min_by(F.struct(*cols), "received_at").alias("_r"))
                   .select("event_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
-                  .withColumn("play_date", F.to_date("played_at")))
-    prior = earlier_batches(session, seen, batch_id, "event_id long, play_date date, batch_id long")
-    return firsts.join(prior.select("event_id", "play_date"), ["event_id", "play_date"], "left_anti")
+                  .withColumn("play_month", F.trunc(F.to_date("played_at"), "month")))
+    prior = earlier_batches(session, seen, batch_id, "event_id long, play_month date, batch_id long")
+    return firsts.join(prior.select("event_id", "play_month"), ["event_id", "play_month"], "left_anti")
 
 
 def start_dedup(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each event's first delivery once to ``target/plays``."""
     plays = f"{target}/plays"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_events(batch, batch_id, plays, require_track=False)
-        write_batch(fresh.select(*DEDUP_COLUMNS, "play_date"), plays, batch_id, ["play_date"])
+        write_batch(fresh.select(*DEDUP_COLUMNS, "play_month"), plays, batch_id, ["play_month"])
 
-    return run_batches(file_stream(spark, source_dir, SCROBBLES), handle, checkpoint, available_now)
+    stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def deduplicated(spark: SparkSession, target: str) -> DataFrame:
@@ -53,7 +54,7 @@ def deduplicated(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_trending(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Per micro-batch, count new events per (five-minute window, credited artist).
 
     Counts are written as per-batch deltas; ``trending`` sums them. A window is final
@@ -64,13 +65,14 @@ def start_trending(spark: SparkSession, source_dir: str, catalog: DataFrame, tar
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_events(batch, batch_id, seen, require_track=True).join(artists, "track_id").persist()
-        write_batch(fresh.select("event_id", "play_date"), seen, batch_id, ["play_date"])
+        write_batch(fresh.select("event_id", "play_month"), seen, batch_id, ["play_month"])
         counts = (fresh.groupBy(F.window("played_at", WINDOW).start.alias("window_start"), "artist")
                        .agg(F.count(F.lit(1)).alias("plays")))
         write_batch(counts, deltas, batch_id)
         fresh.unpersist()
 
-    return run_batches(file_stream(spark, source_dir, SCROBBLES), handle, checkpoint, available_now)
+    stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def trending(spark: SparkSession, target: str) -> DataFrame:
@@ -83,18 +85,19 @@ def trending(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_track_totals(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Per micro-batch, new distinct events and latest play time per track."""
     seen, deltas = f"{target}/events", f"{target}/track_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_events(batch, batch_id, seen, require_track=True).persist()
-        write_batch(fresh.select("event_id", "play_date"), seen, batch_id, ["play_date"])
+        write_batch(fresh.select("event_id", "play_month"), seen, batch_id, ["play_month"])
         write_batch(fresh.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"),
                                                   F.max("played_at").alias("last_played_at")), deltas, batch_id)
         fresh.unpersist()
 
-    return run_batches(file_stream(spark, source_dir, SCROBBLES), handle, checkpoint, available_now)
+    stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def track_totals(spark: SparkSession, target: str) -> DataFrame:
