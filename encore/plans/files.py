@@ -68,3 +68,15 @@ def catalog_csv_scan(spark: SparkSession, base: str, target: str | None = None)
     path = files.write_csv(as_text, target or f"{output_root(spark)}/catalog-csv-{time.time_ns()}")
     back = files.read_csv(spark, path, schemas.TRACK_CATALOG)
     return back.select("row_id", "track_id", "track_name", "artists", "explicit", "popularity", "tempo")
+
+
+def audit_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file: data rows below the header (header-only and empty files show 0) and ok."""
+    listing = files.list_files(spark, folder, ".csv")
+    counted = (spark.read.options(**{k: v for k, v in files.CSV_READ.items() if k != "mode"})
+                    .option("pathGlobFilter", "*.csv").csv(folder)
+                    .select(F.col("_metadata.file_name").alias("file_name"))
+                    .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")))
+    per_file = listing.join(counted, "file_name", "left").select(
+        "file_name", "bytes", F.coalesce("rows", F.lit(0)).alias("rows"))
+    return per_file.withColumn("ok", F.col("rows") > 0)

@@ -105,3 +105,10 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
             if status.isFile() and name.endswith(suffix):
                 rows.append((name, status.getPath().toString(), int(status.getLen())))
     return spark.createDataFrame(rows, "file_name string, path string, bytes long")
+
+
+def read_json_documents(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Whole-file JSON documents (one value per file, possibly indented) with their file name."""
+    from pyspark.sql import functions as F
+    df = spark.read.schema(schema).option("multiLine", "true").option("pathGlobFilter", "*.json").json(folder)
+    return df.withColumn("file_name", F.col("_metadata.file_name"))

@@ -79,3 +79,26 @@ def test_catalog_csv_scan_round_trip(spark, request, which, scratch):
         g = got[r.row_id]
         for a, b in zip(g, tuple(r)):
             assert a == b or (b == "" and a is None)
+
+
+def test_csv_audit_counts_data_rows_per_file(spark, scratch):
+    # Made-up landing folder: a header-only file, an empty file and one with data.
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    texts = {"a.csv": "id,name\r\n", "b.csv": "", "c.csv": 'id,name\r\n1,"x,y"\r\n2,z\r\n'}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    got = {r.file_name: (r.rows, r.ok) for r in files.audit_csv_folder(spark, folder).collect()}
+    assert got == {"a.csv": (0, False), "b.csv": (0, False), "c.csv": (2, True)}
+
+
+def test_json_documents_keep_their_file_names(spark, scratch):
+    from pyspark.sql import types as T
+    folder = os.path.join(scratch, "docs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "one.json"), "w") as fh:
+        fh.write('{\n  "id": 1,\n  "name": "naïve"\n}\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    rows = io.read_json_documents(spark, folder, schema).collect()
+    assert [(r.id, r.name, r.file_name) for r in rows] == [(1, "naïve", "one.json")]
