@@ -96,3 +96,18 @@ def market_genre_share(plays: DataFrame, listeners: DataFrame, catalog: DataFram
     return by_genre.join(totals, ["market", "month"]).select(
         "market", "month", "genre", F.col("plays").cast("bigint").alias("plays"),
         (F.col("plays") / F.col("total")).alias("share"))
+
+
+def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per listener, runs of plays with no gap longer than ``gap_minutes`` between them
+    (a play exactly ``gap_minutes`` after the previous one continues the session).
+
+    One row per (listener, session): start (first play), end (last play), plays and
+    distinct tracks. Built on ``session_window``, whose partial merging keeps a very
+    active listener from being sorted as one unbounded group.
+    """
+    w = F.session_window("played_at", f"{int(gap_minutes)} minutes")
+    agg = plays.groupBy("listener_id", w.alias("s")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("track_id").alias("tracks"),
+        F.min("played_at").alias("session_start"), F.max("played_at").alias("session_end"))
+    return agg.select("listener_id", "session_start", "session_end", "plays", "tracks")

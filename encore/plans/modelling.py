@@ -96,3 +96,9 @@ genres AS (SELECT DISTINCT track_id, track_genre AS genre FROM track_catalog WHE
 SELECT market, month, genre, count(DISTINCT event_id) AS plays, count(DISTINCT event_id) / any_value(total) AS share
 FROM mp JOIN genres USING (track_id) JOIN totals USING (market, month) GROUP BY market, month, genre
 """
+
+
+def listening_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Listening sessions per listener (a new session after more than 30 minutes without a play)."""
+    t = Tables(spark, base)
+    return ops.listening_sessions(unique_plays(t.scrobbles), gap_minutes)

@@ -111,3 +111,26 @@ def test_chart_bundle_agrees_with_the_single_charts(spark, sf001, scratch):
     assert all(r.track_id is None for r in got["top_artists"])
     manifest = spark.read.json(f"{scratch}/*/manifest").collect()
     assert {m.dataset for m in manifest} == set(got)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_listening_sessions_match_a_sequential_scan(spark, request, which):
+    base = request.getfixturevalue(which)
+    plays = brute.chart_plays(brute.load(base, "scrobbles"))
+    gap = pd.Timedelta(minutes=30)
+    expected = set()
+    for lid, g in plays.sort_values("played_at").groupby("listener_id"):
+        times, tracks = list(g["played_at"]), list(g["track_id"])
+        start, last, n, seen = times[0], times[0], 1, {tracks[0]}
+        for t, tr in zip(times[1:], tracks[1:]):
+            if t - last > gap:
+                expected.add((lid, start, last, n, len(seen)))
+                start, n, seen = t, 0, set()
+            last, n = t, n + 1
+            seen.add(tr)
+        expected.add((lid, start, last, n, len(seen)))
+    expected = {(a, b.tz_convert("UTC").tz_localize(None).to_pydatetime(),
+                 c.tz_convert("UTC").tz_localize(None).to_pydatetime(), d, e) for a, b, c, d, e in expected}
+    got = {(r.listener_id, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.plays, r.tracks)
+           for r in modelling.listening_sessions(spark, base).collect()}
+    assert got == expected
