@@ -7,7 +7,7 @@ collapsed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.plays import (first_deliveries, listener_track_counts, track_artist, track_first_line,
@@ -103,11 +103,29 @@ def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
     (a play exactly ``gap_minutes`` after the previous one continues the session).
 
     One row per (listener, session): start (first play), end (last play), plays and
-    distinct tracks. Built on ``session_window``, whose partial merging keeps a very
-    active listener from being sorted as one unbounded group.
+    distinct tracks. No window spans a listener's whole history: gaps are found within
+    (listener, UTC day), day boundaries are stitched from each day's first and last
+    play, and session numbers are a per-day offset plus a within-day running count.
     """
-    w = F.session_window("played_at", f"{int(gap_minutes)} minutes")
-    agg = plays.groupBy("listener_id", w.alias("s")).agg(
+    gap = int(gap_minutes) * 60 * 1_000_000
+    t = F.unix_micros("played_at")
+    p = plays.select("listener_id", "track_id", "played_at", F.to_date("played_at").alias("day"), t.alias("t"))
+    in_day = Window.partitionBy("listener_id", "day").orderBy("t")
+    p = p.withColumn("prev_t", F.lag("t").over(in_day))
+    days = p.groupBy("listener_id", "day").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+                                                F.count_if(F.col("t") - F.col("prev_t") > gap).alias("inner"))
+    over_days = Window.partitionBy("listener_id").orderBy("day")
+    days = days.withColumn("prev_last", F.lag("last_t").over(over_days))
+    days = days.withColumn("opens", (F.col("prev_last").isNull()
+                                     | (F.col("first_t") - F.col("prev_last") > gap)).cast("int"))
+    days = days.withColumn("before", F.coalesce(F.sum(F.col("opens") + F.col("inner")).over(
+        over_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    starts = (F.col("prev_t").isNull() & (F.col("opens") == 1)) | (F.col("t") - F.col("prev_t") > gap)
+    tagged = (p.join(days.select("listener_id", "day", "opens", "before"), ["listener_id", "day"])
+               .withColumn("_new", F.coalesce(starts, F.lit(False)).cast("int")))
+    numbered = tagged.withColumn("session", F.col("before") + F.sum("_new").over(
+        in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    agg = numbered.groupBy("listener_id", "session").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("track_id").alias("tracks"),
         F.min("played_at").alias("session_start"), F.max("played_at").alias("session_end"))
     return agg.select("listener_id", "session_start", "session_end", "plays", "tracks")
