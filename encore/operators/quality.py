@@ -103,9 +103,15 @@ def key_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def duplicates(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
-    """Key values held by two or more rows; ``exact`` when all those rows are equal."""
+    """Key values held by two or more rows; ``exact`` when all those rows are equal.
+
+    Rows are compared through a 64-bit hash of their JSON form (null fields are
+    omitted, so a null and a value never look alike), so the shuffle carries
+    (key, hash) pairs pre-aggregated on the map side instead of whole rows.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    variants = df.groupBy(*keys, row_hash.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = (variants.groupBy(*keys).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_v"))
                        .filter(F.col("copies") > 1))
     text = F.concat_ws("|", *[F.coalesce(key_text(F.col(k), types[k]), F.lit("")) for k in keys])

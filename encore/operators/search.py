@@ -42,13 +42,15 @@ def substring_matches(queries: DataFrame, items: DataFrame, item_key: str = "ite
 
     ``queries`` has columns ``query`` and ``query_key``; ``items`` has ``item_key`` and
     any payload columns. Adds ``match_type`` (exact, prefix, infix). Empty queries
-    match nothing.
+    match nothing. Only the gram sizes some query needs (at most three, collected as a
+    tiny set) are generated for the items.
     """
     q = (queries.filter(F.length("query_key") > 0)
                 .withColumn("n", F.least(F.length("query_key"), F.lit(GRAM)))
                 .withColumn("gram", F.substring("query_key", 1, GRAM)))
+    sizes = sorted(r[0] for r in q.select("n").distinct().collect()) or [GRAM]
     keyed = items.select("*", F.explode(F.array_distinct(F.concat(
-        *[_tagged_grams(F.col(item_key), n) for n in range(1, GRAM + 1)]))).alias("_g"))
+        *[_tagged_grams(F.col(item_key), n) for n in sizes]))).alias("_g"))
     keyed = keyed.select("*", F.col("_g.n").alias("n"), F.col("_g.gram").alias("gram")).drop("_g")
     pairs = (q.join(keyed, ["n", "gram"])
               .filter(F.col(item_key).contains(F.col("query_key")))
