@@ -38,23 +38,26 @@ def unique_plays(scrobbles: DataFrame, cols: Sequence[str] = ("listener_id", "tr
 
 
 def first_deliveries(scrobbles: DataFrame, cols: Sequence[str], require_track: bool = False,
-                     require_played: bool = False) -> DataFrame:
+                     require_played: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per event_id: the earliest-received copy among rows passing the filter.
 
     ``received_at`` of the kept copy is returned as ``first_received_at``, and
-    ``copies`` counts the rows of that event that passed the filter.
+    ``copies`` counts the rows of that event that passed the filter. ``by`` adds
+    grouping columns that copies share (such as listener_id) so that an existing
+    partitioning on them is reused instead of shuffling on event_id.
     """
     df = scrobbles
     if require_played:
         df = df.filter(F.col("played_at").isNotNull())
     if require_track:
         df = df.filter(F.col("track_id").isNotNull())
-    cols = [c for c in cols if c not in ("event_id", "received_at")]
-    return (df.groupBy("event_id")
+    keys = ["event_id", *by]
+    cols = [c for c in cols if c not in ("event_id", "received_at", *by)]
+    return (df.groupBy(*keys)
               .agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("_p"),
                    F.min("received_at").alias("first_received_at"),
                    F.count(F.lit(1)).alias("copies"))
-              .select("event_id", *[F.col(f"_p.{c}").alias(c) for c in cols],
+              .select(*keys, *[F.col(f"_p.{c}").alias(c) for c in cols],
                       "first_received_at", "copies"))
 
 
