@@ -67,7 +67,7 @@ def load_track_catalog(spark: SparkSession, base: str, target: str | None = None
     return spark.read.parquet(f"{root}/tracks").select(*ops.CATALOG_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the deduplicated play table.
+# Expected-result SQL (DuckDB dialect) for the deduplicated play table.
 DEDUP_SCROBBLES_SQL = """
 SELECT event_id, p.listener_id AS listener_id, p.track_id AS track_id, p.artist_name AS artist_name,
        p.track_name AS track_name, p.album_name AS album_name, p.played_at AS played_at,

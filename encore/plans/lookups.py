@@ -94,7 +94,7 @@ def latest_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the lookups that need no Unicode normalisation.
+# Expected-result SQL (DuckDB dialect) for the lookups that need no Unicode normalisation.
 LOOKUP_ARTISTS_BY_IDS_SQL = """
 WITH req AS (SELECT DISTINCT response_id, request_key FROM api_responses
              WHERE source = 'spotify' AND method = 'artists'),

@@ -54,7 +54,7 @@ def market_genre_share(spark: SparkSession, base: str) -> DataFrame:
     return ops.market_genre_share(unique_plays(t.scrobbles), t.listeners, t.track_catalog)
 
 
-# Reference SQL (DuckDB dialect) stating what the analytics jobs return; tests compare them.
+# Expected-result SQL (DuckDB dialect) stating what the analytics jobs return; tests compare them.
 _CREDITED = r"""
 credited AS (
   SELECT track_id, arg_min(artist, row_id) AS artist FROM (

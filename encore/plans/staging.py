@@ -96,7 +96,7 @@ def staging_as_of(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return final
 
 
-# Reference SQL (DuckDB dialect) for the read-only staging views.
+# Expected-result SQL (DuckDB dialect) for the read-only staging views.
 STAGING_READ_SQL = """
 SELECT id, file_name, substr(data_content, 1, 30) || '...' AS preview, loaded_at FROM staging_raw ORDER BY id
 """
