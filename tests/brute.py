@@ -1,4 +1,4 @@
-"""Plain-Python reference models over the raw tables, for comparing with the jobs."""
+"""Plain-Python models of what the jobs compute, over the raw tables, for comparison."""
 
 from __future__ import annotations
 
