@@ -174,3 +174,28 @@ def test_json_path_query_never_errors(spark, request, which):
     for r in rows:
         if not r.parses:
             assert (r.name, r.listeners, r.plays, r.tag_count) == (None, None, None, None)
+
+
+def test_flatten_defaults_on_made_up_bodies(spark):
+    # Made-up recent-play bodies: missing, null and empty fields, an object in place of a list.
+    bodies = [
+        (1, 'u1&limit=50', json.dumps({"recenttracks": {"track": [
+            {"artist": {"#text": ""}, "name": None, "date": {"uts": "17"}},
+            {"album": {"#text": "Alb"}, "@attr": {"nowplaying": "true"}, "date": {"uts": "x"}},
+            None]}})),
+        (2, 'u2', json.dumps({"recenttracks": {"track": {"artist": {"#text": "A"}, "name": "T"}}})),
+        (3, 'u3', json.dumps({"recenttracks": {}})),
+        (4, 'u4', json.dumps({"error": 6, "message": "User not found"})),
+    ]
+    df = spark.createDataFrame([(i, "lastfm", "user.getrecenttracks", k, None, 200, None, b) for i, k, b in bodies],
+                               "response_id long, source string, method string, request_key string, "
+                               "fetched_at timestamp, http_status int, duration_ms long, body string")
+    got = {(r.response_id, r.pos): (r.username, r.artist, r.track, r.album, r.played_uts, r.now_playing, r.line)
+           for r in ops.flatten_scrobbles(df).collect()}
+    assert got == {
+        (1, 1): ("u1", "", "Unknown Track", "Unknown Album", 17, False, "1.  - Unknown Track"),
+        (1, 2): ("u1", "Unknown Artist", "Unknown Track", "Alb", None, True, "2. Unknown Artist - Unknown Track"),
+        (1, 3): ("u1", "Unknown Artist", "Unknown Track", "Unknown Album", None, False,
+                 "3. Unknown Artist - Unknown Track"),
+        (2, 1): ("u2", "A", "T", "Unknown Album", None, False, "1. A - T"),
+    }

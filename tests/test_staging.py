@@ -112,3 +112,17 @@ def test_dense_ids_ignore_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("k")).repartition(13)
     got = dense_ids(df, [F.col("k")], 10).collect()
     assert sorted((r.k, r.id) for r in got) == [(k, k + 10) for k in range(5000)]
+
+
+def test_unfinished_snapshot_is_never_read(spark, scratch):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([(1, "a", "a.json", t0)], "id long, data_content string, file_name string, loaded_at timestamp")
+    changes = spark.createDataFrame([(1, 0, "insert", None, "b", "b.json", t0)],
+                                    "change_id long, batch_id long, op string, target_id long, data_content string, "
+                                    "file_name string, requested_at timestamp")
+    folder, _ = staging.apply_and_write(spark, raw, changes, scratch)
+    # A later run that died after writing its table but before its meta table.
+    broken = folder.rsplit("=", 1)[0] + "=" + str(int(folder.rsplit("=", 1)[1]) + 1)
+    raw.write.parquet(f"{broken}/table")
+    current, hwm = staging.load_current(spark, scratch, raw)
+    assert hwm == 2 and sorted(r.id for r in current.collect()) == [1, 2]
