@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import first_listed, match_key
-from encore.operators.plays import listener_track_counts, track_artist, track_counts, track_first_line
+from encore.operators.plays import (artist_counts, listener_track_counts, track_artist, track_counts,
+                                    track_first_line)
 from encore.operators.topk import top_k, top_k_per_group
 
 MEASURES = ("pm25", "pm10", "co", "no2", "o3", "temperature", "humidity")
@@ -88,7 +89,6 @@ def lookup_by_ids(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 def top_artist_details(plays: DataFrame, catalog: DataFrame, profiles: DataFrame,
                        top: int = 10) -> DataFrame:
     """The top chart artists (blank names dropped after the cut) with profile details."""
-    from encore.operators.plays import artist_counts
     chart = top_k(artist_counts(plays, catalog), top, [F.desc("plays"), F.asc("artist")])
     chart = (chart.filter(F.length(F.trim("artist")) > 0).select("rank", "artist", "plays")
                   .withColumn("k", match_key("artist")))
