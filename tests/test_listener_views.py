@@ -134,3 +134,15 @@ def test_listening_sessions_match_a_sequential_scan(spark, request, which):
     got = {(r.listener_id, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.plays, r.tracks)
            for r in modelling.listening_sessions(spark, base).collect()}
     assert got == expected
+
+
+def test_only_complete_bundles_are_read(spark, sf0001, scratch):
+    first = bundle.chart_bundle(spark, sf0001, target=scratch)
+    stamps = bundle.complete_bundles(spark, scratch)
+    assert len(stamps) == 1
+    # A bundle whose job died before its manifest was written.
+    spark.range(1).write.parquet(f"{scratch}/bundle_ts={stamps[0] + 1}/top_tracks/snapshot_ts=1")
+    assert bundle.complete_bundles(spark, scratch) == stamps
+    back = bundle.read_bundle(spark, scratch)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+    assert bundle.read_bundle(spark, scratch, as_of_ts=stamps[0] - 1) is None
