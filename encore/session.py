@@ -49,14 +49,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set by the deployment and must be shared storage. Only when
-    it is unset (local runs and tests) is a fresh private folder created and set.
+    On a cluster this is set by the deployment and must be shared storage; an unset
+    value is an error there. Only a local-mode session without one (local runs and
+    tests) gets a fresh private folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name shared storage for checkpoints and job tables")
         current = tempfile.mkdtemp(prefix="encore-ckpt-")
         sc.setCheckpointDir(current)
     elif not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
