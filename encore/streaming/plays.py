@@ -8,6 +8,8 @@ pruning), and lateness of any size is handled exactly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,8 @@ from encore.streaming.common import earlier_batches, file_stream, run_batches, w
 
 DEDUP_COLUMNS = ["event_id", "listener_id", "track_id", "played_at", "received_at", "source"]
 WINDOW = "5 minutes"
+# Plays may arrive up to ten days after they happened; windows stay open that long.
+LATENESS = dt.timedelta(days=10)
 
 
 def _new_events(batch: DataFrame, batch_id: int, seen: str, require_track: bool) -> DataFrame:
@@ -54,27 +58,56 @@ def deduplicated(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_trending(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
-                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+                   available_now: bool = True, files_per_batch: int | None = None,
+                   lateness: dt.timedelta = LATENESS) -> StreamingQuery:
     """Per micro-batch, count new events per (five-minute window, credited artist).
 
-    Counts are written as per-batch deltas; ``trending`` sums them. A window is final
-    once no event older than the lateness allowance can still arrive.
+    Counts are written as per-batch deltas; ``trending`` sums them. Each batch also
+    advances the watermark (latest play time seen minus ``lateness``) and appends the
+    windows it closes, with their final counts and ranks, to ``closed_windows``.
     """
     seen, deltas = f"{target}/events", f"{target}/window_counts"
+    marks, closed = f"{target}/watermarks", f"{target}/closed_windows"
     artists = track_artist(catalog)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         fresh = _new_events(batch, batch_id, seen, require_track=True).join(artists, "track_id").persist()
         write_batch(fresh.select("event_id", "play_month"), seen, batch_id, ["play_month"])
         counts = (fresh.groupBy(F.window("played_at", WINDOW).start.alias("window_start"), "artist")
                        .agg(F.count(F.lit(1)).alias("plays")))
         write_batch(counts, deltas, batch_id)
+        prior = earlier_batches(session, marks, batch_id, "latest timestamp, watermark timestamp, batch_id long")
+        before = prior.agg(F.max("latest").alias("latest"), F.max("watermark").alias("watermark")).first()
+        newest = batch.agg(F.max("played_at")).first()[0]
+        latest = max([t for t in (before["latest"], newest) if t is not None], default=None)
         fresh.unpersist()
+        if latest is None:
+            return
+        mark = latest - lateness
+        session.createDataFrame([(latest, mark)], "latest timestamp, watermark timestamp").write.mode(
+            "overwrite").parquet(f"{marks}/batch_id={batch_id}")
+        end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
+        newly = end <= F.lit(mark)
+        if before["watermark"] is not None:
+            newly = newly & (end > F.lit(before["watermark"]))
+        totals = (session.read.option("basePath", deltas).parquet(deltas)
+                         .filter((F.col("batch_id") <= batch_id) & newly)
+                         .groupBy("window_start", "artist").agg(F.sum("plays").cast("bigint").alias("plays")))
+        ranked = top_k_per_group(totals, 2 ** 31 - 1, ["window_start"], [F.desc("plays"), F.asc("artist")])
+        write_batch(ranked.select("window_start", "artist", "plays", "rank"), closed, batch_id)
 
     stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
     return run_batches(stream, handle, checkpoint, available_now)
 
 
+def closed_windows(spark: SparkSession, target: str) -> DataFrame:
+    """The chart table of windows already closed by the watermark."""
+    path = f"{target}/closed_windows"
+    return (spark.read.option("basePath", path).parquet(path)
+                 .select("window_start", "artist", "plays", "rank"))
+
+
 def trending(spark: SparkSession, target: str) -> DataFrame:
     """The five-minute chart table: plays per (window, artist) and rank within the window."""
     path = f"{target}/window_counts"
