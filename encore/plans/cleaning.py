@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from encore.operators import cleaning as ops
 from encore.plans.params import as_utc
 from encore.session import output_root
+from encore.sources.schemas import TRACK_CATALOG
 from encore.sources.tables import Tables
 
 DEFAULT_CUTOFF = "2024-07-01T00:00:00+00:00"
@@ -60,7 +61,7 @@ def incremental_merge_plays(spark: SparkSession, base: str, cutoff=DEFAULT_CUTOF
 
 def load_track_catalog(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Typed catalog lines written as a table; unusable lines go to quarantine."""
-    good, bad = ops.load_track_catalog(Tables(spark, base).track_catalog)
+    good, bad = ops.load_track_catalog(Tables(spark, base).read("track_catalog", TRACK_CATALOG))
     root = target or f"{output_root(spark)}/catalog"
     good.write.mode("overwrite").parquet(f"{root}/tracks")
     bad.write.mode("overwrite").parquet(f"{root}/quarantine")

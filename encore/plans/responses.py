@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import responses as ops
 from encore.session import output_root
+from encore.sources.schemas import API_RESPONSES
 from encore.sources.tables import Tables
 
 LANDING_COLUMNS = ["response_id", "source", "method", "request_key", "fetched_at", "fetch_date",
@@ -65,7 +66,8 @@ def land_api_responses(spark: SparkSession, base: str, target: str | None = None
     Returns the landing log read back from the two written tables.
     """
     target = target or f"{output_root(spark)}/landing"
-    raw, quarantine = write_landing(ops.classify_landing(Tables(spark, base).api_responses), target)
+    responses = Tables(spark, base).read("api_responses", API_RESPONSES)
+    raw, quarantine = write_landing(ops.classify_landing(responses), target)
     ok = (spark.read.parquet(raw)
                .select("response_id", "source", "method", "request_key", "fetched_at", "fetch_date",
                        F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason"),

@@ -31,10 +31,18 @@ def staging_count(spark: SparkSession, base: str) -> DataFrame:
     return ops.staging_count(Tables(spark, base).staging_raw)
 
 
-def staging_insert(spark: SparkSession, base: str) -> DataFrame:
-    """The table after the requested inserts (over-long names rejected)."""
+def staging_insert(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The table after the requested inserts (over-long names rejected).
+
+    The new ids by change_id and the rejected inserts with their reason are written
+    under ``target``.
+    """
     t = Tables(spark, base)
-    table, _, _ = ops.staging_insert(t.staging_raw, t.staging_changes)
+    table, ids, rejected = ops.staging_insert(t.staging_raw, t.staging_changes)
+    target = target or f"{output_root(spark)}/staging-insert-{time.time_ns()}"
+    ids.write.mode("overwrite").parquet(f"{target}/new_ids")
+    (rejected.select("change_id", "batch_id", "file_name", F.col("reject_reason").alias("reason"))
+             .write.mode("overwrite").parquet(f"{target}/rejected"))
     return table
 
 
@@ -85,14 +93,17 @@ def staging_apply_changes(spark: SparkSession, base: str, root: str | None = Non
     return written.select(*ops.COLUMNS)
 
 
-def staging_as_of(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+def staging_as_of(spark: SparkSession, base: str, as_of=None, root: str | None = None) -> DataFrame:
     """The table as it stood at ``as_of``: only batches finished by then are applied.
 
-    Without ``as_of`` every batch counts.
+    Without ``as_of`` every batch counts. With ``root`` the starting table is the
+    latest finished snapshot there (folders without their meta marker are skipped),
+    with its stored high-water mark; otherwise it is ``staging_raw``.
     """
     t = Tables(spark, base)
     when = as_utc(as_of) if as_of is not None else None
-    final, _, _ = ops.apply_changes(t.staging_raw, t.staging_changes, as_of=when)
+    start, hwm = (t.staging_raw, None) if root is None else load_current(spark, root, t.staging_raw)
+    final, _, _ = ops.apply_changes(start, t.staging_changes, as_of=when, hwm=hwm)
     return final
 
 

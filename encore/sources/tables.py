@@ -18,9 +18,10 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one raw table from ``base``."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, schema=None) -> DataFrame:
+    """Read one raw table from ``base``, with a declared schema when one is given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base, name))
 
 
 class Tables:
@@ -32,6 +33,10 @@ class Tables:
         self.base = base
         checkpoint_dir(spark)
 
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Read ``name`` with a declared schema."""
+        return read_table(self.spark, self.base, name, schema)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
