@@ -126,3 +126,14 @@ def test_unfinished_snapshot_is_never_read(spark, scratch):
     raw.write.parquet(f"{broken}/table")
     current, hwm = staging.load_current(spark, scratch, raw)
     assert hwm == 2 and sorted(r.id for r in current.collect()) == [1, 2]
+
+
+def test_as_of_can_start_from_a_finished_snapshot(spark, sf001, scratch):
+    raw, changes = brute.load(sf001, "staging_raw"), brute.load(sf001, "staging_changes")
+    t = spark.read.parquet(f"{sf001}/staging_raw.parquet")
+    c = spark.read.parquet(f"{sf001}/staging_changes.parquet")
+    first = changes["batch_id"].min()
+    _, written = staging.apply_and_write(spark, t, c.filter(c.batch_id == int(first)), scratch)
+    before = changes["requested_at"].min() - dt.timedelta(seconds=1)
+    got = _rows(staging.staging_as_of(spark, sf001, before.isoformat(), root=scratch))
+    assert got == _rows(written)
