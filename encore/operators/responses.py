@@ -100,9 +100,23 @@ def records(accepted_responses: DataFrame) -> DataFrame:
                       "rec"))
 
 
-def unwrap_envelope(responses: DataFrame) -> DataFrame:
-    """Record list of each accepted response as JSON text, with 1-based positions."""
-    recs = records(accepted(responses))
+# Methods whose client raises, rather than returning no records, when the path is missing.
+STRICT_METHODS = ("search", "top-tracks", "artists", "albums")
+
+
+def unwrap_envelope(responses: DataFrame, strict: bool = False) -> DataFrame:
+    """Record list of each accepted response as JSON text, with 1-based positions.
+
+    With ``strict``, an accepted response of a method in ``STRICT_METHODS`` whose path
+    is missing fails the job (``raise_error``) instead of yielding no records.
+    """
+    ok = accepted(responses)
+    if strict:
+        v = parsed(F.col("body"), F.col("_f.valid"))
+        missing = F.col("method").isin(*STRICT_METHODS) & _at_path(v, F.col("method")).isNull()
+        failure = F.raise_error(F.concat(F.lit("records missing in response "), F.col("response_id").cast("string")))
+        ok = ok.filter(F.when(missing, failure).isNull())
+    recs = records(ok)
     text = F.when(~F.is_variant_null(F.col("rec")), F.to_json(F.col("rec")))
     return recs.select("response_id", "method", "pos", text.alias("record"))
 

@@ -199,3 +199,15 @@ def test_flatten_defaults_on_made_up_bodies(spark):
                  "3. Unknown Artist - Unknown Track"),
         (2, 1): ("u2", "A", "T", "Unknown Album", None, False, "1. A - T"),
     }
+
+
+def test_strict_unwrap_raises_on_missing_records(spark):
+    # Made-up Spotify bodies: one with its records, one without.
+    rows = [(1, "spotify", "top-tracks", "k", None, 200, None, '{"tracks": [{"id": "a"}]}'),
+            (2, "spotify", "top-tracks", "k", None, 200, None, '{"other": 1}')]
+    df = spark.createDataFrame(rows, "response_id long, source string, method string, request_key string, "
+                                     "fetched_at timestamp, http_status int, duration_ms long, body string")
+    assert [r.pos for r in ops.unwrap_envelope(df.filter("response_id = 1"), strict=True).collect()] == [1]
+    assert [r.response_id for r in ops.unwrap_envelope(df).collect()] == [1]
+    with pytest.raises(Exception, match="records missing"):
+        ops.unwrap_envelope(df, strict=True).collect()
