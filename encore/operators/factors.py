@@ -119,7 +119,7 @@ def popular_unplayed(counts: DataFrame, k: int = 10) -> DataFrame:
 
 # Weights of the popularity prior tried on the validation month; the largest is
 # effectively the popularity ranking itself.
-BLEND_WEIGHTS = (0.0, 0.25, 1.0, 4.0, 1000.0)
+BLEND_WEIGHTS = (0.0, 0.5, 2.0, 1000.0)
 
 
 def _fit(counts: DataFrame, seed: int):
