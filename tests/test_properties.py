@@ -44,3 +44,38 @@ def test_csv_round_trip_of_arbitrary_text(spark, tmp_path_factory, rows):
     io.write_csv(df, path)
     back = io.read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+@st.composite
+def deliveries(draw):
+    n = draw(st.integers(min_value=1, max_value=25))
+    rows = []
+    for i in range(n):
+        eid = draw(st.integers(min_value=1, max_value=8))
+        day = draw(st.integers(min_value=1, max_value=28))
+        rows.append((eid, 7, "t", f"2024-06-{day:02d} 00:00:00", f"2024-06-{day:02d} 00:00:00", "lastfm", i))
+    return rows
+
+
+@SETTINGS
+@given(target=deliveries(), batch=deliveries())
+def test_merge_is_idempotent_and_newer_wins(spark, target, batch):
+    from pyspark.sql import functions as F
+    from encore.operators.cleaning import latest_delivery, merge_plays
+    schema = ("event_id long, listener_id long, track_id string, played_at string, received_at string, "
+              "source string, ms_played long")
+
+    def frame(rows):
+        return spark.createDataFrame(rows, schema).select(
+            "event_id", "listener_id", "track_id", F.col("played_at").cast("timestamp").alias("played_at"),
+            F.col("received_at").cast("timestamp").alias("received_at"), "source", "ms_played")
+
+    t = latest_delivery(frame(target))
+    once = merge_plays(t, frame(batch))
+    twice = merge_plays(once, frame(batch))
+    a = sorted(map(tuple, once.collect()))
+    assert a == sorted(map(tuple, twice.collect()))
+    latest = {}
+    for r in target + batch:
+        latest[r[0]] = max(latest.get(r[0], r[4]), r[4])
+    assert {(r[0], r[4].strftime("%Y-%m-%d %H:%M:%S")) for r in a} == set(latest.items())
