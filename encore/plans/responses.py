@@ -39,13 +39,14 @@ def ingest_metrics(spark: SparkSession, base: str) -> DataFrame:
     return ops.ingest_metrics(Tables(spark, base).api_responses)
 
 
-def write_landing(classified: DataFrame, target: str) -> tuple[str, str]:
+def write_landing(classified: DataFrame, target: str) -> tuple[str, str, str]:
     """Write accepted bodies (unchanged) to ``target/raw`` partitioned by source, method and
-    fetch date, and rejected responses with their reason to ``target/quarantine``.
+    fetch date, rejected responses with their reason to ``target/quarantine``, and the
+    landing log (one row per response with status and reason) to ``target/log``.
 
-    Both tables are replaced on every run, so a rerun never duplicates rows.
+    All three tables are replaced on every run, so a rerun never duplicates rows.
     """
-    raw, quarantine = f"{target}/raw", f"{target}/quarantine"
+    raw, quarantine, log = f"{target}/raw", f"{target}/quarantine", f"{target}/log"
     classified = classified.persist()
     (classified.filter(F.col("status") == "ok")
                .select("response_id", "request_key", "fetched_at", "http_status", "duration_ms", "body",
@@ -56,23 +57,17 @@ def write_landing(classified: DataFrame, target: str) -> tuple[str, str]:
                .select("response_id", "source", "method", "request_key", "fetched_at", "fetch_date",
                        "http_status", "duration_ms", "reason", "error_message", "body")
                .write.mode("overwrite").parquet(quarantine))
+    classified.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(log)
     classified.unpersist()
-    return raw, quarantine
+    return raw, quarantine, log
 
 
 def land_api_responses(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Land every response once: accepted to the raw table, rejected to quarantine.
 
-    Returns the landing log read back from the two written tables.
+    Returns the landing log written beside the two tables.
     """
     target = target or f"{output_root(spark)}/landing"
     responses = Tables(spark, base).read("api_responses", API_RESPONSES)
-    raw, quarantine = write_landing(ops.classify_landing(responses), target)
-    ok = (spark.read.parquet(raw)
-               .select("response_id", "source", "method", "request_key", "fetched_at", "fetch_date",
-                       F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason"),
-                       F.lit(None).cast("string").alias("error_message")))
-    rejected = (spark.read.parquet(quarantine)
-                     .select("response_id", "source", "method", "request_key", "fetched_at", "fetch_date",
-                             F.lit("rejected").alias("status"), "reason", "error_message"))
-    return ok.unionByName(rejected).select(*LANDING_COLUMNS)
+    _, _, log = write_landing(ops.classify_landing(responses), target)
+    return spark.read.parquet(log).select(*LANDING_COLUMNS)

@@ -211,3 +211,13 @@ def test_strict_unwrap_raises_on_missing_records(spark):
     assert [r.response_id for r in ops.unwrap_envelope(df).collect()] == [1]
     with pytest.raises(Exception, match="records missing"):
         ops.unwrap_envelope(df, strict=True).collect()
+
+
+@pytest.mark.parametrize("which", ["sf001"])
+def test_landing_log_matches_written_tables(spark, request, which, scratch):
+    base = request.getfixturevalue(which)
+    log = {r.response_id: (r.status, r.reason) for r in responses.land_api_responses(spark, base, scratch).collect()}
+    raw = {r.response_id for r in spark.read.parquet(f"{scratch}/raw").collect()}
+    rejected = {r.response_id: r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert raw == {k for k, v in log.items() if v[0] == "ok"}
+    assert rejected == {k: v[1] for k, v in log.items() if v[0] == "rejected"}
