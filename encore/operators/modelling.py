@@ -47,8 +47,7 @@ def play_fact(scrobbles: DataFrame, tracks: DataFrame) -> DataFrame:
 def listener_features(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per listener: activity counts, genre shares and mean audio features over plays."""
     known = catalog.select("track_id").distinct()
-    plays = plays.join(known, "track_id", "left_semi")
-    lt = listener_track_counts(plays)
+    lt = listener_track_counts(plays).join(known, "track_id", "left_semi")
     flags = (track_genres(catalog, list(FEATURE_GENRES)).groupBy("track_id")
              .agg(*[F.max(F.col("genre") == g).alias(f"g_{s}") for g, s in FEATURE_GENRES.items()]))
     feats = track_first_line(catalog, list(MEAN_FEATURES)).withColumn(
@@ -61,8 +60,9 @@ def listener_features(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     for f in MEAN_FEATURES:
         aggs += [F.sum(F.col(f) * n).alias(f"_s_{f}"), F.sum(F.when(F.col(f).isNotNull(), n)).alias(f"_n_{f}")]
     agg = per.groupBy("listener_id").agg(*aggs)
-    days = (plays.select("listener_id", F.to_date("played_at").alias("d")).distinct()
-            .groupBy("listener_id").agg(F.count(F.lit(1)).alias("active_days")))
+    days = (plays.select("listener_id", "track_id", F.to_date("played_at").alias("d")).distinct()
+                 .join(known, "track_id", "left_semi").select("listener_id", "d").distinct()
+                 .groupBy("listener_id").agg(F.count(F.lit(1)).alias("active_days")))
     out = agg.join(days, "listener_id")
     return out.select(
         "listener_id", "plays", "tracks", "artists", "active_days",
@@ -85,9 +85,9 @@ def market_genre_share(plays: DataFrame, listeners: DataFrame, catalog: DataFram
     """Monthly plays per genre in each listener country, as a share of that market's plays."""
     known = catalog.select("track_id").distinct()
     countries = listeners.select("listener_id", F.col("country").alias("market")).filter(F.col("market").isNotNull())
-    per = (plays.join(known, "track_id", "left_semi")
-                .select("listener_id", "track_id", F.trunc(F.to_date("played_at"), "month").alias("month"))
+    per = (plays.select("listener_id", "track_id", F.trunc(F.to_date("played_at"), "month").alias("month"))
                 .groupBy("listener_id", "track_id", "month").agg(F.count(F.lit(1)).alias("n"))
+                .join(known, "track_id", "left_semi")
                 .join(countries, "listener_id")
                 .groupBy("market", "month", "track_id").agg(F.sum("n").alias("n")))
     totals = per.groupBy("market", "month").agg(F.sum("n").alias("total"))

@@ -53,8 +53,10 @@ def _artist_matches(t: Tables) -> DataFrame:
     names = (t.track_catalog.select(F.explode(parse_list_literal(F.col("artists"))).alias("artist"))
              .filter(F.col("artist").isNotNull()).distinct()
              .withColumn("item_key", fold("artist")))
-    credited = (unique_plays(t.scrobbles, cols=("track_id",)).join(track_artist(t.track_catalog), "track_id")
-                .groupBy("artist").agg(F.count(F.lit(1)).alias("plays")))
+    per_track = unique_plays(t.scrobbles, cols=("track_id",)).groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    credited = (per_track.join(track_artist(t.track_catalog), "track_id")
+                .groupBy("artist").agg(F.sum("n").alias("plays")))
     return (search.substring_matches(queries, names)
             .join(credited, "artist", "left")
             .withColumn("plays", F.coalesce("plays", F.lit(0)).cast("bigint")))

@@ -29,8 +29,9 @@ def build_star_schema(spark: SparkSession, base: str, target: str | None = None)
     fact = ops.play_fact(t.scrobbles, dim_t)
     fact.write.mode("overwrite").partitionBy("play_month").parquet(f"{root}/fct_plays")
     known = dim_t.select("track_id")
-    dropped = (unique_plays(t.scrobbles, cols=("track_id",)).join(known, "track_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("plays_dropped_unknown_track")))
+    per_track = unique_plays(t.scrobbles, cols=("track_id",)).groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+    dropped = (per_track.join(known, "track_id", "left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("plays_dropped_unknown_track")))
     dropped.write.mode("overwrite").parquet(f"{root}/load_report")
     return spark.read.parquet(f"{root}/fct_plays").select(*FACT_COLUMNS)
 
