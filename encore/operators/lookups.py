@@ -94,9 +94,10 @@ def top_artist_details(plays: DataFrame, catalog: DataFrame, profiles: DataFrame
                   .withColumn("k", match_key("artist")))
     prof = profiles.withColumn("k", match_key("name")).join(chart.select("k"), "k", "left_semi")
     latest = latest_profile_per_key(prof, ["k", "source"])
+    lastfm_listeners = F.trim("listeners").try_cast("bigint")
     details = latest.groupBy("k").agg(
         F.max(F.when(F.col("source") == "spotify", F.col("followers.total"))).alias("followers_total"),
-        F.max(F.when(F.col("source") == "lastfm", F.expr("try_cast(nullif(trim(listeners), '') AS BIGINT)"))).alias("listeners"),
+        F.max(F.when(F.col("source") == "lastfm", lastfm_listeners)).alias("listeners"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(
             F.transform("genres", lambda g: F.lower(g)))))).alias("tags"))
     return chart.join(details, "k").select("rank", "artist", "plays", "followers_total", "listeners", "tags")

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.plays import track_artist
-from encore.operators.topk import top_k_per_group
 from encore.sources.schemas import SCROBBLES
 from encore.streaming.common import earlier_batches, file_stream, run_batches, write_batch
 
@@ -25,6 +24,12 @@ WINDOW = "5 minutes"
 LATENESS = dt.timedelta(days=10)
 
 
+def _ranked(totals: DataFrame) -> DataFrame:
+    """Position of each artist within its window: plays descending, then artist."""
+    w = Window.partitionBy("window_start").orderBy(F.desc("plays"), F.asc("artist"))
+    return totals.withColumn("rank", F.row_number().over(w))
+
+
 def _new_events(batch: DataFrame, batch_id: int, seen: str, require_track: bool) -> DataFrame:
     """First deliveries in ``batch`` of events no earlier batch has emitted."""
     session = batch.sparkSession
@@ -94,8 +99,7 @@ def start_trending(spark: SparkSession, source_dir: str, catalog: DataFrame, tar
         totals = (session.read.option("basePath", deltas).parquet(deltas)
                          .filter((F.col("batch_id") <= batch_id) & newly)
                          .groupBy("window_start", "artist").agg(F.sum("plays").cast("bigint").alias("plays")))
-        ranked = top_k_per_group(totals, 2 ** 31 - 1, ["window_start"], [F.desc("plays"), F.asc("artist")])
-        write_batch(ranked.select("window_start", "artist", "plays", "rank"), closed, batch_id)
+        write_batch(_ranked(totals).select("window_start", "artist", "plays", "rank"), closed, batch_id)
 
     stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
     return run_batches(stream, handle, checkpoint, available_now)
@@ -113,8 +117,7 @@ def trending(spark: SparkSession, target: str) -> DataFrame:
     path = f"{target}/window_counts"
     totals = (spark.read.option("basePath", path).parquet(path)
                    .groupBy("window_start", "artist").agg(F.sum("plays").alias("plays")))
-    ranked = top_k_per_group(totals, 2 ** 31 - 1, ["window_start"], [F.desc("plays"), F.asc("artist")])
-    return ranked.select("window_start", "artist", F.col("plays").cast("bigint"), "rank")
+    return _ranked(totals).select("window_start", "artist", F.col("plays").cast("bigint"), "rank")
 
 
 def start_track_totals(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
