@@ -146,3 +146,37 @@ def test_only_complete_bundles_are_read(spark, sf0001, scratch):
     back = bundle.read_bundle(spark, scratch)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
     assert bundle.read_bundle(spark, scratch, as_of_ts=stamps[0] - 1) is None
+
+
+def test_top_artist_details_drops_blank_names_without_refill(spark):
+    # Made-up catalog, plays and profiles: eleven artists, the second one's name is blank.
+    from encore.operators.lookups import top_artist_details
+    from encore.sources.schemas import SCROBBLES, TRACK_CATALOG
+    names = [f"Artist {i:02d}" for i in range(11)]
+    names[1] = "   "
+    cat_rows = []
+    for i, n in enumerate(names):
+        row = {f.name: None for f in TRACK_CATALOG.fields}
+        row.update(row_id=i, track_id=f"t{i:02d}", artists=f"['{n}']", popularity=1, track_genre="rock")
+        cat_rows.append(tuple(row[f.name] for f in TRACK_CATALOG.fields))
+    catalog = spark.createDataFrame(cat_rows, TRACK_CATALOG)
+    t0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    plays, eid = [], 0
+    for i in range(11):
+        for _ in range(20 - i):
+            eid += 1
+            plays.append((eid, 1, f"t{i:02d}", "a", "b", None, t0, t0, "lastfm", None))
+    scrobbles = spark.createDataFrame(plays, SCROBBLES)
+    from encore.operators.plays import unique_plays
+    prof = [(i, "spotify", f"id{i}", n.upper(), ["Rock"], {"href": None, "total": 10 * i}, 5, None, None, [], {},
+             None, t0) for i, n in enumerate(names)]
+    profiles = spark.createDataFrame(prof, "fetch_id long, source string, artist_id string, name string, "
+                                           "genres array<string>, followers struct<href:string,total:bigint>, "
+                                           "popularity int, listeners string, playcount string, "
+                                           "images array<struct<url:string,height:int,width:int>>, "
+                                           "external_urls map<string,string>, bio string, fetched_at timestamp")
+    got = [(r.rank, r.artist, r.plays, r.followers_total, list(r.tags))
+           for r in top_artist_details(unique_plays(scrobbles), catalog, profiles).orderBy("rank").collect()]
+    assert [g[0] for g in got] == [1, 3, 4, 5, 6, 7, 8, 9, 10]
+    assert got[0] == (1, "Artist 00", 20, 0, ["rock"])
+    assert all(g[1] != "Artist 10" for g in got)
