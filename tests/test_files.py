@@ -102,3 +102,12 @@ def test_json_documents_keep_their_file_names(spark, scratch):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
     rows = io.read_json_documents(spark, folder, schema).collect()
     assert [(r.id, r.name, r.file_name) for r in rows] == [(1, "naïve", "one.json")]
+
+
+def test_json_export_keeps_nulls_and_unescaped_text(spark, scratch):
+    import glob
+    # Made-up rows with non-ASCII text and a missing value.
+    df = spark.createDataFrame([("café ☃", None)], "a string, b string")
+    io.write_json(df, f"{scratch}/j")
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/j/part-*"))
+    assert '"a":"café ☃"' in text and '"b":null' in text
