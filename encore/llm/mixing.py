@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.store import stored
+
 PERIOD = 1000
 _STRETCHES = 1024
 
@@ -66,3 +68,44 @@ def schedule(parts: DataFrame, period: int = PERIOD) -> DataFrame:
     slots = parts.agg(sources.alias("sources")).select(F.posexplode(order).alias("slot", "source"))
     turn = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
     return slots.select("source", turn.cast("long").alias("turn"), F.col("slot").cast("long").alias("slot"))
+
+
+def _offsets(docs: DataFrame) -> DataFrame:
+    """Add ``offset``: how many bytes of its source come before a document, in an order that shuffles it.
+
+    Sources are cut into stretches by hash, so the running sum of a large source is
+    spread over many tasks.
+    """
+    spread = docs.withColumn("_spot", F.xxhash64("doc_id", "_size")).withColumn("_stretch", F.pmod("_spot", F.lit(_STRETCHES)))
+    sums = spread.groupBy("source", "_stretch").agg(F.sum("_size").alias("bytes"))
+    before = F.sum("bytes").over(Window.partitionBy("source").orderBy("_stretch")) - F.col("bytes")
+    running = F.sum("_size").over(Window.partitionBy("source", "_stretch").orderBy("_spot", "doc_id")
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")
+    return (spread.withColumn("_running", running)
+            .join(sums.select("source", "_stretch", before.alias("_before")), ["source", "_stretch"])
+            .withColumn("offset", F.col("_before") + F.col("_running")).drop("_spot", "_stretch", "_running", "_before"))
+
+
+def mixed_order(docs: DataFrame, parts: DataFrame | None = None, block_bytes: int = 1 << 16, period: int = PERIOD) -> DataFrame:
+    """Give each document (doc_id, text, source) its place in a stream that mixes the sources.
+
+    ``parts`` has (source, parts), whole numbers that sum to ``period``; by default weights follow
+    the square root of a source's size. Adds ``block`` (of its source), ``slot`` (of the stream) and
+    ``offset``, in place of columns of these names; the stream is the order of (slot, offset). All rows stay. Once a source has no
+    blocks left, its slots stay empty and the others keep their proportions.
+
+    A null source counts as the empty name, and a null text as empty. Sources missing from ``parts``
+    raise an error.
+    """
+    sized = docs.withColumn("source", F.coalesce("source", F.lit(""))).withColumn(
+        "_size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    if parts is None:
+        parts = target_parts(sized.groupBy("source").agg(F.sum("_size").alias("size")), period=period)
+    parts = stored(parts, "parts")
+    turns = schedule(parts, period).join(parts, "source")
+    turns = turns.groupBy("source").agg(F.any_value("parts").alias("_parts"), F.transform(
+        F.array_sort(F.collect_list(F.struct("turn", "slot"))), lambda x: x["slot"]).alias("_slots"))
+    placed = _offsets(sized).withColumn("block", F.floor(F.col("offset") / block_bytes)).join(F.broadcast(turns), "source", "left")
+    slot = F.floor(F.col("block") / F.col("_parts")) * period + F.get("_slots", (F.col("block") % F.col("_parts")).cast("int"))
+    known = F.when(F.col("_parts").isNull(), F.raise_error(F.lit("a source has no target weight"))).otherwise(slot)
+    return placed.withColumn("slot", known.cast("long")).drop("_parts", "_slots", "_size")

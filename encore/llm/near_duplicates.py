@@ -139,7 +139,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, block_shingles: in
         F.sequence(p, F.col("blocks") - 1), lambda q: F.struct(p.alias("p"), q.alias("q")))))).otherwise(
         F.transform(every, lambda k: F.struct(F.least(own, k).alias("p"), F.greatest(own, k).alias("q"))))
     tasks = members.join(blocks, "hub").select("hub", "id", F.explode(meets).alias("block"))
-    sets = docs.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_shingled, "id long, shingles array<long>")
+    candidates = docs.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
+    sets = candidates.mapInArrow(_shingled, "id long, shingles array<long>")
     links = (tasks.join(sets.where(F.size("shingles") > 0), "id").groupBy("hub", "block")
              .applyInArrow(_linker(percent), "a long, b long"))
 
