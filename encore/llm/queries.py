@@ -3,14 +3,68 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from encore.llm.mixing import mixed_order
 from encore.llm.near_duplicates import near_duplicate_groups
+from encore.llm.pieces import decoded, encoded, load_pieces
+from encore.llm.quality_classifier import scored_quality
+from encore.llm.quality_rules import judged_by_rules
+from encore.llm.repeated_passages import without_repeated_passages
+from encore.llm.secret_scan import find_secrets
+from encore.llm.sharding import assign_shards
+from encore.llm.topk import top_products
+
+SHARD_BYTES = 16 << 20
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Where credentials stand in the documents, and how sure that is."""
+    return find_secrets(_read(spark, base, "documents")).drop("content")
+
+
+def quality_votes(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with their counts and the joint verdict of all quality rules."""
+    judged = judged_by_rules(_read(spark, base, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard of each document."""
+    return assign_shards(_read(spark, base, "documents"), SHARD_BYTES).select("doc_id", "n_bytes", "shard", "page")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere."""
+    return without_repeated_passages(_read(spark, base, "documents"))
+
+
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Documents with the group of near copies that each belongs to."""
     return near_duplicate_groups(_read(spark, base, "documents"))
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The place of each document in a stream that mixes the sources."""
+    return mixed_order(_read(spark, base, "documents")).select("doc_id", "source", "block", "slot", "offset")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with the score of the trained quality classifier."""
+    return scored_quality(_read(spark, base, "documents")).select("doc_id", "quality", "kept")
+
+
+def piece_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    pieces = load_pieces()
+    docs = _read(spark, base, "documents").select("doc_id", "text").withColumn("ids", encoded("text", pieces))
+    return docs.select("doc_id", "ids", F.size("ids").alias("n_ids"), decoded("ids", pieces).eqNullSafe(F.col("text")).alias("exact"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    return top_products(_read(spark, base, "embeddings"))

@@ -62,10 +62,10 @@ def repeated_substrings(text: np.ndarray, starts: np.ndarray, length: int) -> np
     ranks, found = cover_ranks(padded, inner), np.zeros(len(starts), bool)
     leading = padded[starts].astype(np.int64) << 16 | padded[starts + 1].astype(np.int64) << 8 | padded[starts + 2]
     order = np.argsort(leading, kind="stable")
-    a = 0
+    leading, a = leading[order], 0
     while a < len(order):
         b = min(len(order), a + _BUCKET)
-        b = int(np.searchsorted(leading[order], leading[order[b - 1]], "right"))
+        b = int(np.searchsorted(leading, leading[b - 1], "right"))
         bucket = order[a:b]
         found[bucket] = _repeated_in_bucket(padded, starts[bucket], ranks, length, tail)
         a = b
