@@ -27,7 +27,12 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
+def _value(text: str, annotation: str):
+    """A parameter given as text, read as the job's signature declares it; lists are separated by commas."""
+    if "Sequence" in annotation or "list" in annotation:
+        return [x.strip() for x in text.split(",")]
+    if "bool" in annotation:
+        return {"true": True, "false": False}[text.lower()]
     for cast in (int, float):
         try:
             return cast(text)
@@ -45,7 +50,8 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session()
-    result = jobs()[args.job](spark, args.base, **{k: _value(v) for k, v in params.items()})
+    result = jobs()[args.job](spark, args.base, **{
+        k: _value(v, str(inspect.signature(jobs()[args.job]).parameters[k].annotation)) for k, v in params.items()})
     result.write.mode("overwrite").parquet(args.out)
 
 

@@ -20,8 +20,12 @@ from pyspark.sql.types import StringType
 LIST_LITERAL_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
 
 # A list literal of quoted strings: [ 'a', "b'c" ] with backslash escapes; nothing else.
-_QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-LIST_LITERAL_PATTERN = r"^\s*\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*)?\s*\]\s*$"
+# The quantifiers are possessive, so the length of a name is not bounded by the matcher's stack.
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+LIST_LITERAL_PATTERN = r"^\s*\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*+)?\s*\]\s*$"
+# Escapes for a character's number that JSON lacks, after an even number of backslashes.
+_SHORT_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
+_LONG_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\U0000([0-9a-fA-F]{4})"
 
 
 def _nfc(s):
@@ -97,7 +101,8 @@ def is_list_literal(c: Column) -> Column:
 
 def parse_list_literal(c: Column) -> Column:
     """Parse a list literal of strings into ``array<string>``; null when it is not one."""
-    parsed = F.from_json(c, "array<string>", LIST_LITERAL_OPTIONS)
+    as_json = F.regexp_replace(F.regexp_replace(c, _SHORT_ESCAPE, r"$1\\u00$2"), _LONG_ESCAPE, r"$1\\u$2")
+    parsed = F.from_json(as_json, "array<string>", LIST_LITERAL_OPTIONS)
     return F.when(is_list_literal(c), parsed)
 
 

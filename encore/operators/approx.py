@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +12,6 @@ from encore.operators.plays import track_genres
 HLL_LG_K = 14
 # Accuracy parameter of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
-# Counters kept per partition by the heavy-hitter summary; undercount <= N / (k + 1).
-HEAVY_HITTER_COUNTERS = 1_000
 
 
 def listener_sketches(plays: DataFrame) -> DataFrame:
@@ -45,39 +40,8 @@ def approx_play_quantiles(values: DataFrame, catalog: DataFrame) -> DataFrame:
                       F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
 
 
-def _misra_gries(k: int):
-    """Weighted Misra-Gries over Arrow batches: add each batch's counts, then, when more
-    than k keys are held, subtract the (k+1)-th largest count from all and drop the
-    non-positive ones. Each key is undercounted by at most N / (k + 1)."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            keys = pdf["track_id"]
-            total += len(keys)
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"track_id": counters.index.astype(object), "count": counters.to_numpy()})
-        yield pd.concat([out, pd.DataFrame({"track_id": [None], "count": [total]})], ignore_index=True)
-    return summarise
-
-
-def heavy_hitters(plays: DataFrame, share: float = 0.01, slack: float = 0.001,
-                  counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Tracks with at least ``share`` of all plays, with undercounted estimates.
-
-    Each partition keeps a Misra-Gries summary of ``counters`` entries (one pass,
-    bounded memory); summing the summaries undercounts any track by at most
-    N / (counters + 1) <= ``slack`` * N, so reporting estimates >= (share - slack) * N
-    returns every true heavy hitter and nothing below share - slack.
-    """
-    if (counters + 1) * slack < 1:
-        raise ValueError("counters too few for the requested slack")
-    summary = (plays.select("track_id").mapInPandas(_misra_gries(counters), "track_id string, count long")
-                    .groupBy("track_id").agg(F.sum("count").alias("count"))).checkpoint()
-    n = summary.filter(F.col("track_id").isNull()).first()
-    total = int(n["count"]) if n is not None and n["count"] is not None else 0
-    out = summary.filter(F.col("track_id").isNotNull() & (F.col("count") >= (share - slack) * total))
-    return out.select("track_id", F.col("count").cast("bigint").alias("plays_est"))
+def heavy_hitters(plays: DataFrame, share: float = 0.01) -> DataFrame:
+    """Tracks with at least ``share`` of all plays. Counts are summed on the map side, so they are exact at little cost."""
+    counts = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays_est")).checkpoint()
+    total = counts.agg(F.sum("plays_est")).first()[0] or 0
+    return counts.filter(F.col("plays_est") >= share * total)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.ids import dense_ids
+
 # Alphabet of catalog track ids.
 ID_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 ID_LENGTH = 22
@@ -35,9 +37,14 @@ def pick(values: Sequence[str], u: Column) -> Column:
     return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
 
 
-def gen_tracks(spark: SparkSession, count: int, seed: int, genres: Sequence[str]) -> DataFrame:
-    """A stand-in track catalog of ``count`` lines with the catalog's columns and types."""
-    if not genres:
+def gen_tracks(spark: SparkSession, count: int, seed: int, genres: DataFrame) -> DataFrame:
+    """A stand-in track catalog of ``count`` lines with the catalog's columns and types.
+
+    ``genres`` holds the labels to draw from (track_genre); they are numbered in their order.
+    """
+    labels = dense_ids(genres.filter(F.col("track_genre").isNotNull()).distinct(), [F.col("track_genre")], 0, "_label")
+    n_labels = labels.count()
+    if not n_labels:
         raise ValueError("at least one genre label is needed")
     r = F.col("id")
 
@@ -60,87 +67,11 @@ def gen_tracks(spark: SparkSession, count: int, seed: int, genres: Sequence[str]
     release = (F.when(precision < 0.1, F.format_string("%04d", year))
                 .when(precision < 0.2, F.format_string("%04d-%02d", year, month))
                 .otherwise(F.format_string("%04d-%02d-%02d", year, month, day)))
-    return spark.range(count).select(
+    lines = spark.range(count).select(
         r.alias("row_id"), track_id.alias("track_id"), artists.alias("artists"), title.alias("track_name"),
         release.alias("release_date"), F.floor(u("pop") * 101).cast("int").alias("popularity"),
         (F.floor(u("dur") * 420_000) + 30_000).cast("bigint").alias("duration_ms"),
         F.round(u("dance"), 4).alias("danceability"), F.round(u("energy"), 4).alias("energy"),
         (F.floor(u("key") * 13) - 1).cast("int").alias("key"), F.floor(u("mode") * 2).cast("int").alias("mode"),
-        F.round(u("tempo") * 140 + 60, 3).alias("tempo"), pick(list(genres), u("genre")).alias("track_genre"))
-
-
-# Invented words for generated people and places.
-STREETS = ["Alder", "Birch", "Cedar", "Dove", "Elm", "Fern", "Glen", "Hazel", "Ivy", "Juniper"]
-CITIES = ["Northfield", "Easton", "Westbury", "Southport", "Lakeside", "Hillcrest", "Riverton", "Oakdale"]
-CURRENCIES = ["USD", "EUR", "GBP", "JPY", "VND"]
-STATUSES = ["completed", "pending", "failed"]
-QUALITY_FLAGS = ["good", "moderate", "unhealthy", "hazardous"]
-# Upper bounds of the generated sensor measures (all start at 0 except temperature).
-MEASURE_RANGES = {"pm25": (0, 500), "pm10": (0, 600), "co": (0, 50), "no2": (0, 200), "o3": (0, 300),
-                  "temperature": (-20, 50), "humidity": (0, 100)}
-
-
-def _uuid(seed: int, name: str, row: Column) -> Column:
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(name), row.cast("string")))
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
-
-
-def _cents(seed: int, name: str, row: Column, lo: int, hi: int) -> Column:
-    """A two-decimal value in [lo, hi], drawn as whole cents so rounding never drifts."""
-    span = (hi - lo) * 100
-    return (F.floor(unit_hash(seed, name, row) * (span + 1)) + lo * 100) / 100.0
-
-
-def gen_users(spark: SparkSession, count: int, seed: int, as_of) -> DataFrame:
-    """Users: id, name, e-mail, one-line address, phone, birth date (ages 18-90), created this decade."""
-    r = F.col("id")
-
-    def u(name):
-        return unit_hash(seed, name, r)
-
-    first, last = pick(FIRST_NAMES, u("first")), pick(LAST_NAMES, u("last"))
-    decade_start = F.make_date(F.floor(F.year(F.lit(as_of)) / 10) * 10, F.lit(1), F.lit(1))
-    days_in_decade = F.datediff(F.to_date(F.lit(as_of)), decade_start)
-    address = F.concat_ws(", ", F.format_string("%d %s Street", (F.floor(u("num") * 9000) + 1).cast("int"),
-                                                pick(STREETS, u("street"))), pick(CITIES, u("city")))
-    return spark.range(count).select(
-        _uuid(seed, "user", r).alias("user_id"), F.concat_ws(" ", first, last).alias("name"),
-        F.lower(F.concat(first, F.lit("."), last, F.floor(u("mail") * 1000).cast("int").cast("string"),
-                         F.lit("@example.com"))).alias("email"),
-        address.alias("address"),
-        F.format_string("+1-555-%04d", (F.floor(u("phone") * 10000)).cast("int")).alias("phone"),
-        F.date_sub(F.to_date(F.lit(as_of)), (F.floor(u("age") * (72 * 365)) + 18 * 366).cast("int")).alias("dob"),
-        F.timestamp_seconds(F.unix_timestamp(decade_start.cast("timestamp"))
-                            + F.floor(u("created") * days_in_decade * 86400)).alias("created_at"))
-
-
-def gen_transactions(spark: SparkSession, count: int, seed: int, as_of, user_count: int | None = None) -> DataFrame:
-    """Transactions this year: amount 0.01-999.99, currency, status. User ids are fresh UUIDs
-    unless ``user_count`` is given, in which case they point at ``gen_users`` rows."""
-    r = F.col("id")
-    year_start = F.make_date(F.year(F.lit(as_of)), F.lit(1), F.lit(1)).cast("timestamp")
-    seconds = F.unix_timestamp(F.lit(as_of).cast("timestamp")) - F.unix_timestamp(year_start)
-    user = (_uuid(seed, "txn-user", r) if user_count is None else
-            _uuid(seed, "user", F.floor(unit_hash(seed, "pick-user", r) * user_count).cast("long")))
-    return spark.range(count).select(
-        _uuid(seed, "txn", r).alias("transaction_id"), user.alias("user_id"),
-        _cents(seed, "amount", r, 0, 999).alias("amount0"),
-        pick(CURRENCIES, unit_hash(seed, "cur", r)).alias("currency"),
-        F.timestamp_seconds(F.unix_timestamp(year_start) + F.floor(unit_hash(seed, "ts", r) * seconds))
-         .alias("timestamp"),
-        pick(STATUSES, unit_hash(seed, "status", r)).alias("status")
-    ).withColumn("amount", F.greatest(F.col("amount0"), F.lit(0.01))).select(
-        "transaction_id", "user_id", "amount", "currency", "timestamp", "status")
-
-
-def gen_air_quality(spark: SparkSession, count: int, seed: int, as_of, sensors: int = 50) -> DataFrame:
-    """Sensor readings on a quarter-hour grid with seven bounded measures and a quality flag
-    drawn independently of them."""
-    r = F.col("id")
-    slots = F.floor(F.col("id") / sensors)
-    return spark.range(count).select(
-        F.format_string("aq-%05d", (F.col("id") % sensors).cast("int")).alias("sensor_id"),
-        F.timestamp_seconds(F.unix_timestamp(F.lit(as_of).cast("timestamp")) - slots * 900).alias("timestamp"),
-        *[_cents(seed, m, r, lo, hi).alias(m) for m, (lo, hi) in MEASURE_RANGES.items()],
-        pick(QUALITY_FLAGS, unit_hash(seed, "flag", r)).alias("quality_flag"))
+        F.round(u("tempo") * 140 + 60, 3).alias("tempo"), F.floor(u("genre") * n_labels).alias("_label"))
+    return lines.join(labels, "_label").drop("_label")

@@ -123,8 +123,9 @@ def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
     starts = (F.col("prev_t").isNull() & (F.col("opens") == 1)) | (F.col("t") - F.col("prev_t") > gap)
     tagged = (p.join(days.select("listener_id", "day", "opens", "before"), ["listener_id", "day"])
                .withColumn("_new", F.coalesce(starts, F.lit(False)).cast("int")))
+    # By range: plays at the same second share a session, whichever of them opens it.
     numbered = tagged.withColumn("session", F.col("before") + F.sum("_new").over(
-        in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     agg = numbered.groupBy("listener_id", "session").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("track_id").alias("tracks"),
         F.min("played_at").alias("session_start"), F.max("played_at").alias("session_end"))

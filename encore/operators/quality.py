@@ -105,12 +105,11 @@ def key_text(c: Column, dtype: T.DataType) -> Column:
 def duplicates(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
     """Key values held by two or more rows; ``exact`` when all those rows are equal.
 
-    Rows are compared through a 64-bit hash of their JSON form (null fields are
-    omitted, so a null and a value never look alike), so the shuffle carries
-    (key, hash) pairs pre-aggregated on the map side instead of whole rows.
+    Rows are compared through a 64-bit hash of all columns and of which of them are null,
+    so the shuffle carries (key, hash) pairs pre-aggregated on the map side instead of whole rows.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    row_hash = F.xxhash64(*[x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())])
     variants = df.groupBy(*keys, row_hash.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = (variants.groupBy(*keys).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_v"))
                        .filter(F.col("copies") > 1))
@@ -136,9 +135,8 @@ def freshness(arrivals: DataFrame, table_name: str, as_of: dt.datetime) -> DataF
 
 def check_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` sample deviations from their sensor's mean."""
-    long = (readings.distinct()
-            .unpivot(["sensor_id", "timestamp"], list(MEASURES), "parameter", "value")
-            .filter(F.col("value").isNotNull()))
+    long = (readings.unpivot(["sensor_id", "timestamp"], list(MEASURES), "parameter", "value")
+            .filter(F.col("value").isNotNull()).distinct())
     stats = long.groupBy("sensor_id", "parameter").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"), F.count(F.lit(1)).alias("_n"))
     stats = stats.filter((F.col("_n") >= 2) & (F.col("stddev") > 0))

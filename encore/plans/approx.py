@@ -26,5 +26,5 @@ def approx_play_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_tracks(spark: SparkSession, base: str) -> DataFrame:
-    """Tracks holding at least 1% of plays, counted with bounded-memory summaries."""
+    """Tracks holding at least 1% of plays, with their counts."""
     return ops.heavy_hitters(unique_plays(Tables(spark, base).scrobbles, cols=("track_id",)))

@@ -12,20 +12,12 @@ from encore.sources.snapshots import write_snapshot
 from encore.sources.tables import Tables
 
 
-# Genre labels are a small vocabulary; more than this many means the column is not one.
-MAX_GENRE_LABELS = 10_000
-
-
 def gen_tracks(spark: SparkSession, base: str, count: int | None = None, seed: int = 42) -> DataFrame:
     """A reproducible stand-in catalog; by default as many lines as the real catalog,
-    drawing genres from the catalog's own labels (a small, size-checked list)."""
+    drawing genres from the catalog's own labels."""
     catalog = Tables(spark, base).track_catalog
-    found = catalog.select("track_genre").distinct().limit(MAX_GENRE_LABELS + 1).collect()
-    if len(found) > MAX_GENRE_LABELS:
-        raise ValueError(f"more than {MAX_GENRE_LABELS} genre labels")
-    labels = sorted(r[0] for r in found if r[0] is not None)
     n = catalog.count() if count is None else count
-    return generate.gen_tracks(spark, n, seed, labels)
+    return generate.gen_tracks(spark, n, seed, catalog.select("track_genre"))
 
 
 def collect_paged_records(spark: SparkSession, base: str, page_size: int = 10, max_records: int = 100,

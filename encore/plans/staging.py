@@ -58,6 +58,13 @@ def staging_delete(spark: SparkSession, base: str) -> DataFrame:
     return ops.staging_delete(t.staging_raw, t.staging_changes)
 
 
+def snapshot_metas(spark: SparkSession, root: str) -> list[dict]:
+    """The meta row and folder of each finished snapshot, oldest first."""
+    folders = [snapshots.snapshot_path(root, DATASET, stamp)
+               for stamp in snapshots.finished_snapshots(spark, root, DATASET, marker="meta/_SUCCESS")]
+    return [spark.read.parquet(f"{folder}/meta").first().asDict() | {"folder": folder} for folder in folders]
+
+
 def load_current(spark: SparkSession, root: str, raw: DataFrame) -> tuple[DataFrame, int | None]:
     """The latest finished snapshot under ``root`` with its stored high-water mark, or ``raw``."""
     stamps = snapshots.finished_snapshots(spark, root, DATASET, marker="meta/_SUCCESS")
@@ -70,7 +77,14 @@ def load_current(spark: SparkSession, root: str, raw: DataFrame) -> tuple[DataFr
 
 def apply_and_write(spark: SparkSession, raw: DataFrame, changes: DataFrame, root: str,
                     hwm: int | None = None) -> tuple[str, DataFrame]:
-    """Apply ``changes`` to ``raw`` and write a new snapshot under ``root``."""
+    """Apply ``changes`` to ``raw`` and write a new snapshot under ``root``.
+
+    The snapshot's meta table names the last batch it holds and that batch's time.
+    """
+    before = snapshot_metas(spark, root)
+    last = changes.agg(F.max("batch_id"), F.max("requested_at")).first()
+    if last[0] is None and before:
+        last = (before[-1]["last_batch"], before[-1]["applied_until"])
     final, rejected, new_hwm = ops.apply_changes(raw, changes, hwm=hwm)
     stamp = time.time_ns() // 1000
     folder = snapshots.snapshot_path(root, DATASET, stamp)
@@ -80,7 +94,9 @@ def apply_and_write(spark: SparkSession, raw: DataFrame, changes: DataFrame, roo
              .write.mode("overwrite").parquet(f"{folder}/rejected"))
     written = spark.read.parquet(f"{folder}/table")
     meta = spark.range(1).select(F.lit(new_hwm).cast("bigint").alias("high_water_mark"),
-                                 F.lit(written.count()).cast("bigint").alias("row_count"))
+                                 F.lit(written.count()).cast("bigint").alias("row_count"),
+                                 F.lit(last[0]).cast("bigint").alias("last_batch"),
+                                 F.lit(last[1]).cast("timestamp").alias("applied_until"))
     meta.write.mode("overwrite").parquet(f"{folder}/meta")
     return folder, written
 
@@ -96,14 +112,21 @@ def staging_apply_changes(spark: SparkSession, base: str, root: str | None = Non
 def staging_as_of(spark: SparkSession, base: str, as_of=None, root: str | None = None) -> DataFrame:
     """The table as it stood at ``as_of``: only batches finished by then are applied.
 
-    Without ``as_of`` every batch counts. With ``root`` the starting table is the
-    latest finished snapshot there (folders without their meta marker are skipped),
-    with its stored high-water mark; otherwise it is ``staging_raw``.
+    Without ``as_of`` every batch counts. With ``root`` the starting table is the newest
+    finished snapshot there that holds no later batch, and only the batches after it are
+    applied; without one it is ``staging_raw``. Snapshots must have taken the batches in order.
     """
     t = Tables(spark, base)
     when = as_utc(as_of) if as_of is not None else None
-    start, hwm = (t.staging_raw, None) if root is None else load_current(spark, root, t.staging_raw)
-    final, _, _ = ops.apply_changes(start, t.staging_changes, as_of=when, hwm=hwm)
+    start, hwm, changes = t.staging_raw, None, t.staging_changes
+    for meta in reversed(snapshot_metas(spark, root) if root else []):
+        until = meta["applied_until"]
+        if until is None or when is None or until.timestamp() <= when.timestamp():
+            start, hwm = spark.read.parquet(f"{meta['folder']}/table"), int(meta["high_water_mark"])
+            if meta["last_batch"] is not None:
+                changes = changes.filter(F.col("batch_id") > meta["last_batch"])
+            break
+    final, _, _ = ops.apply_changes(start, changes, as_of=when, hwm=hwm)
     return final
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -77,26 +75,3 @@ def output_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/encore-tables"
-
-
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of one job (nothing is ever deleted)."""
-    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

@@ -63,12 +63,10 @@ def test_heavy_hitters_contract(spark, request, which):
         assert true - 0.001 * n <= est <= true
 
 
-def test_heavy_hitters_with_small_summaries(spark):
+def test_heavy_hitters_count_exactly(spark):
     from pyspark.sql import functions as F
     from encore.operators.approx import heavy_hitters
     df = spark.range(0, 20000).select(
         F.when(F.col("id") % 4 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("track_id")).repartition(7)
-    got = {r.track_id: r.plays_est for r in heavy_hitters(df, share=0.2, slack=0.05, counters=50).collect()}
-    assert set(got) == {"hot"}
-    assert 5000 - 0.05 * 20000 <= got["hot"] <= 5000
-    assert math.isfinite(got["hot"])
+    assert [tuple(r) for r in heavy_hitters(df, share=0.2).collect()] == [("hot", 5000)]
+    assert heavy_hitters(df.limit(0)).count() == 0

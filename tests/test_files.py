@@ -27,14 +27,12 @@ def test_csv_export_rejects_empty_input(spark, scratch):
 
 
 def test_csv_keeps_quotes_commas_newlines_and_blanks(spark, scratch):
-    # Made-up text with every character CSV has to protect. Spark's reader cannot tell
-    # a quoted empty field from a missing one, so empty text reads back as null.
+    # Made-up text with every character CSV has to protect.
     rows = [("a,b", 'say "hi"'), ("line1\nline2", "  padded  "), ("", None), ("naïve ☃", "x\r\ny")]
     df = spark.createDataFrame(rows, "u string, v string")
     io.write_csv(df, f"{scratch}/t")
     back = io.read_csv(spark, f"{scratch}/t", df.schema)
-    expected = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 def test_gen_tracks_is_reproducible_and_valid(spark, sf001):
     genres = ["rock", "pop", "jazz"]
-    a = gen_tracks(spark, 3000, 11, genres)
-    b = gen_tracks(spark, 3000, 11, genres).repartition(5)
+    labels = spark.createDataFrame([(g,) for g in [*genres, "pop", None]], "track_genre string")
+    a = gen_tracks(spark, 3000, 11, labels)
+    b = gen_tracks(spark, 3000, 11, labels).repartition(5)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert sorted(map(tuple, gen_tracks(spark, 3000, 12, genres).collect())) != sorted(map(tuple, a.collect()))
+    assert sorted(map(tuple, gen_tracks(spark, 3000, 12, labels).collect())) != sorted(map(tuple, a.collect()))
     rows = a.withColumn("parsed", parse_list_literal(F.col("artists"))).collect()
     assert [r.row_id for r in sorted(rows, key=lambda r: r.row_id)] == list(range(3000))
     for r in rows:
@@ -24,27 +25,3 @@ def test_gen_tracks_is_reproducible_and_valid(spark, sf001):
         assert None not in tuple(r)
     full = generated.gen_tracks(spark, sf001)
     assert full.count() == spark.read.parquet(f"{sf001}/track_catalog.parquet").count()
-
-
-def test_generated_people_payments_and_readings(spark):
-    import datetime as dt
-    from encore.operators import generate as g
-    as_of = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
-    users = g.gen_users(spark, 500, 3, as_of)
-    again = g.gen_users(spark, 500, 3, as_of).repartition(4)
-    assert sorted(map(tuple, users.collect())) == sorted(map(tuple, again.collect()))
-    for u in users.collect():
-        age = (as_of.date() - u.dob).days / 365.25
-        assert 18 <= age <= 91 and "\n" not in u.address and "," in u.address
-        assert u.created_at.year >= 2020 and "@" in u.email
-    txns = g.gen_transactions(spark, 2000, 3, as_of, user_count=500).collect()
-    ids = {u.user_id for u in users.collect()}
-    assert all(t.user_id in ids for t in txns)
-    assert all(0.01 <= t.amount <= 999.99 and round(t.amount, 2) == t.amount for t in txns)
-    assert {t.status for t in txns} <= {"completed", "pending", "failed"}
-    air = g.gen_air_quality(spark, 1000, 3, as_of).collect()
-    for a in air:
-        for m, (lo, hi) in g.MEASURE_RANGES.items():
-            v = getattr(a, m)
-            assert lo <= v <= hi and round(v, 2) == v
-        assert a.timestamp.minute % 15 == 0

@@ -171,3 +171,10 @@ def test_daily_report_is_written_and_gates(spark, request, which, scratch):
     if not all(p for _, p in report.values()):
         with pytest.raises(quality.QualityGateError):
             quality.daily_quality_report(spark, base, target=scratch, fail_on_error=True)
+
+
+def test_rows_a_microsecond_apart_are_not_exact_copies(spark):
+    from encore.operators.quality import duplicates
+    rows = spark.sql("SELECT * FROM VALUES (1, timestamp'2024-01-01 00:00:00.000001'), (1, timestamp'2024-01-01 00:00:00.000002'),"
+                     " (2, timestamp'2024-01-01'), (2, timestamp'2024-01-01') AS t(k, at)")
+    assert {r.key_value: r.exact for r in duplicates(rows, "t", ["k"]).collect()} == {"1": False, "2": True}

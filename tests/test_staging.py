@@ -128,12 +128,12 @@ def test_unfinished_snapshot_is_never_read(spark, scratch):
     assert hwm == 2 and sorted(r.id for r in current.collect()) == [1, 2]
 
 
-def test_as_of_can_start_from_a_finished_snapshot(spark, sf001, scratch):
-    raw, changes = brute.load(sf001, "staging_raw"), brute.load(sf001, "staging_changes")
-    t = spark.read.parquet(f"{sf001}/staging_raw.parquet")
-    c = spark.read.parquet(f"{sf001}/staging_changes.parquet")
-    first = changes["batch_id"].min()
-    _, written = staging.apply_and_write(spark, t, c.filter(c.batch_id == int(first)), scratch)
-    before = changes["requested_at"].min() - dt.timedelta(seconds=1)
-    got = _rows(staging.staging_as_of(spark, sf001, before.isoformat(), root=scratch))
-    assert got == _rows(written)
+def test_as_of_starts_from_a_snapshot_without_later_batches(spark, sf001, scratch):
+    changes = spark.read.parquet(f"{sf001}/staging_changes.parquet")
+    raw = spark.read.parquet(f"{sf001}/staging_raw.parquet")
+    times = sorted((r.at, r.batch_id) for r in changes.groupBy("batch_id").agg({"requested_at": "max"})
+                   .toDF("batch_id", "at").collect())
+    staging.apply_and_write(spark, raw, changes.filter(changes.batch_id == times[0][1]), scratch)
+    for at in (times[0][0] - dt.timedelta(seconds=1), times[0][0], times[-1][0]):
+        at = at.replace(tzinfo=dt.timezone.utc).isoformat()
+        assert _rows(staging.staging_as_of(spark, sf001, at, root=scratch)) == _rows(staging.staging_as_of(spark, sf001, at))
