@@ -110,6 +110,6 @@ def redacted(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]") -> Dat
     def replaced(text: Column, span: Column) -> Column:
         return F.overlay(text, F.lit(mark), span["start"] + 1, span["length"])
 
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_content")), "left")
+    joined = docs.join(spans.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_content")), "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", F.col("text"), replaced))
     return joined.withColumn("text", text).drop("_doc", "_content", "_spans")
