@@ -4,7 +4,7 @@ CSV is written the way Python's csv module writes it: fields quoted when they ho
 delimiter, quotes or line breaks, quotes doubled, a header row, CRLF line ends, and
 empty text quoted. Readers use the same options plus ``multiLine`` so quoted line
 breaks survive. A missing field is null and a quoted empty one is empty text: the reader's
-own mark for null is a control character, so it can't be taken for either.
+own mark for null is a word between control characters, so it can't be taken for either.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\r\n", "emptyValue": '""',
              "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
-CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0001",
+CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0001null\u0001",
             "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": TIMESTAMP_FORMAT, "mode": "FAILFAST", "encoding": "UTF-8"}
 JSON_WRITE = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}

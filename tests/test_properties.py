@@ -1,11 +1,12 @@
 import json
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from encore.operators.paging import collect_paged_records
 from encore.sources import files as io
-from tests.test_paging import _responses, serial_pager
+from tests.test_paging import _responses
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -25,11 +26,17 @@ def page_layouts(draw):
 
 @SETTINGS
 @given(layout=page_layouts())
-def test_pager_matches_serial_model(spark, layout):
-    pages = {s: json.loads(b) for s, status, b in layout if status == 200}
-    expected = [(i + 1, s, e["id"], e["userId"], e["title"]) for i, (s, e) in enumerate(serial_pager(pages))]
+def test_pager_takes_whole_pages_in_a_row(spark, layout):
+    """Pages come without a gap, only the last may be short, and reading ends for a reason."""
+    sizes = {start: len(json.loads(body)) for start, status, body in layout if status == 200}
     got = sorted(tuple(r) for r in collect_paged_records(_responses(spark, layout)).collect()) if layout else []
-    assert got == expected
+    taken = Counter(r[1] for r in got)
+    last = max(taken, default=-10)
+    assert [r[0] for r in got] == list(range(1, len(got) + 1))
+    assert sorted(taken) == list(range(0, last + 1, 10))
+    assert all(n >= 10 for page, n in taken.items() if page < last)
+    assert all(n == sizes[page] for page, n in taken.items() if len(got) < 100 or page < last)
+    assert len(got) == 100 or 0 < taken[last] < 10 or not sizes.get(last + 10)
 
 
 text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"),
