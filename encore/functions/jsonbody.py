@@ -1,69 +1,41 @@
-"""Checks on raw JSON response bodies.
+"""Checks on raw JSON response bodies, with built-in functions only.
 
-"One complete JSON value" is stricter than Spark's parsers, which accept trailing text
-after the first value. The check below parses each body once with Python's json module
-(Arrow-batched) and reports the facts the operators branch on; extraction of records
-is then done JVM-side with VARIANT.
+Spark's parsers read the first value of a text and ignore what follows. A body is one complete
+value if it still parses between brackets, as the only element of an array, and behind a key, as
+the value of an object: no text that ends early or goes on passes both.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
-
-BODY_FACTS = StructType([
-    StructField("valid", BooleanType()),
-    StructField("kind", StringType()),          # object, array, string, number, boolean, null
-    StructField("has_error", BooleanType()),    # top-level object with key "error"
-    StructField("message", StringType()),       # top-level "message" as text
-    StructField("length", LongType()),          # element count of a top-level array
-])
-
-
-def _reject_constant(name):
-    raise ValueError(name)
-
-
-def _as_text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
-
-
-def _facts(body):
-    if body is None:
-        return (False, None, False, None, None)
-    try:
-        v = json.loads(body, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return (False, None, False, None, None)
-    if isinstance(v, dict):
-        return (True, "object", "error" in v, _as_text(v.get("message")), None)
-    if isinstance(v, list):
-        return (True, "array", False, None, len(v))
-    if v is None:
-        kind = "null"
-    elif isinstance(v, bool):
-        kind = "boolean"
-    elif isinstance(v, (int, float)):
-        kind = "number"
-    else:
-        kind = "string"
-    return (True, kind, False, None, None)
-
-
-@pandas_udf(BODY_FACTS)
-def body_facts(bodies: pd.Series) -> pd.DataFrame:
-    """Parse each body once: validity, top-level kind, error key, message, array length."""
-    rows = [_facts(b) if isinstance(b, str) else _facts(None) for b in bodies]
-    return pd.DataFrame(rows, columns=[f.name for f in BODY_FACTS.fields])
+
+# Single quotes and NaN are not JSON, though the reader takes them by default; it also refuses long strings.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def is_complete(body: Column) -> Column:
+    """True when the text is one complete JSON value, of any size; false otherwise, also for null."""
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>", STRICT)
+    return F.coalesce((F.size(element) == 1) & member.isNotNull(), F.lit(False))
+
+
+def body_facts(body: Column) -> Column:
+    """Struct (valid, is_list, has_error, message, length) of a body.
+
+    ``has_error`` says that it is an object with the key "error", ``message`` is the text at the
+    object's key "message", and ``length`` counts the elements of a list.
+    """
+    valid = is_complete(body)
+    first = F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1)
+    is_list, is_map = valid & (first == "["), valid & (first == "{")
+    members = F.from_json(body, "map<string,string>", STRICT)
+    return F.struct(
+        valid.alias("valid"), F.coalesce(is_list, F.lit(False)).alias("is_list"),
+        F.coalesce(is_map & F.map_contains_key(members, "error"), F.lit(False)).alias("has_error"),
+        F.when(is_map, F.try_element_at(members, F.lit("message"))).alias("message"),
+        F.when(is_list, F.size(F.from_json(body, "array<string>", STRICT))).cast("bigint").alias("length"))
 
 
 def parsed(body: Column, valid: Column) -> Column:

@@ -34,7 +34,7 @@ ENVELOPE_PATHS = {
 
 
 def with_facts(responses: DataFrame) -> DataFrame:
-    """Add ``_f``: validity, kind, error key, message and length of each body."""
+    """Add ``_f``: validity, form, error key, message and length of each body."""
     return responses.withColumn("_f", body_facts(F.col("body")))
 
 

@@ -3,7 +3,7 @@
 Matching is a literal substring test on NFC-normalised, case-folded text. Instead of
 comparing every query with every name (a nested-loop join), names are indexed by their
 character n-grams: each query joins, on equality, only the names that contain its
-leading n-gram (n = 3, or the query length when shorter), and the candidates are then
+rarest n-gram (n = 3, or the query length when shorter), and the candidates are then
 verified with ``contains``. The join emits only plausible pairs, never all pairs.
 """
 
@@ -18,7 +18,6 @@ from encore.operators.topk import top_k_per_group
 GRAM = 3
 
 
-
 def match_order(c: Column) -> Column:
     """Sort key of a match type: exact, then prefix, then infix."""
     return F.when(c == "exact", 0).when(c == "prefix", 1).otherwise(2)
@@ -46,13 +45,18 @@ def substring_matches(queries: DataFrame, items: DataFrame, item_key: str = "ite
     tiny set) are generated for the items.
     """
     q = (queries.filter(F.length("query_key") > 0)
-                .withColumn("n", F.least(F.length("query_key"), F.lit(GRAM)))
-                .withColumn("gram", F.substring("query_key", 1, GRAM)))
+                .withColumn("n", F.least(F.length("query_key"), F.lit(GRAM))))
     sizes = sorted(r[0] for r in q.select("n").distinct().collect()) or [GRAM]
+    items = items.checkpoint()
     keyed = items.select("*", F.explode(F.array_distinct(F.concat(
         *[_tagged_grams(F.col(item_key), n) for n in sizes]))).alias("_g"))
     keyed = keyed.select("*", F.col("_g.n").alias("n"), F.col("_g.gram").alias("gram")).drop("_g")
-    pairs = (q.join(keyed, ["n", "gram"])
+    common = keyed.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("_names"))
+    starts = F.sequence(F.lit(1), F.length("query_key") - F.col("n") + 1)
+    grams = q.select("*", F.explode(F.transform(starts, lambda i: F.substring(F.col("query_key"), i, F.col("n")))).alias("gram"))
+    rarest = grams.join(common, ["n", "gram"], "left").groupBy(*q.columns).agg(
+        F.min_by("gram", F.struct(F.coalesce("_names", F.lit(0)), "gram")).alias("gram"))
+    pairs = (rarest.join(keyed, ["n", "gram"])
               .filter(F.col(item_key).contains(F.col("query_key")))
               .drop("n", "gram"))
     match_type = (F.when(F.col(item_key) == F.col("query_key"), F.lit("exact"))

@@ -44,14 +44,14 @@ def write_landing(classified: DataFrame, target: str) -> tuple[str, str, str]:
     fetch date, rejected responses with their reason to ``target/quarantine``, and the
     landing log (one row per response with status and reason) to ``target/log``.
 
-    All three tables are replaced on every run, so a rerun never duplicates rows.
+    A day with many bodies is split over several tasks and files. All three tables are replaced on every run, so a rerun never duplicates rows.
     """
     raw, quarantine, log = f"{target}/raw", f"{target}/quarantine", f"{target}/log"
     classified = classified.persist()
     (classified.filter(F.col("status") == "ok")
                .select("response_id", "request_key", "fetched_at", "http_status", "duration_ms", "body",
                        "source", "method", "fetch_date")
-               .repartition("source", "method", "fetch_date")
+               .hint("rebalance", "source", "method", "fetch_date")
                .write.mode("overwrite").partitionBy("source", "method", "fetch_date").parquet(raw))
     (classified.filter(F.col("status") == "rejected")
                .select("response_id", "source", "method", "request_key", "fetched_at", "fetch_date",

@@ -63,15 +63,15 @@ def arrow_uri(path: str) -> str:
     return path
 
 
-def _body_writer(folder: str):
+def _body_writer(folder: str, suffix: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
         filesystem, root = fs.FileSystem.from_uri(arrow_uri(folder))
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             names, sizes = [], []
-            for rid, body in zip(pdf["response_id"], pdf["body"]):
-                name = f"{int(rid)}.json"
+            for rid, body in zip(pdf["id"], pdf["body"]):
+                name = f"{int(rid)}{suffix}"
                 data = b"" if body is None else body.encode("utf-8")
                 with filesystem.open_output_stream(f"{root}/{name}") as out:
                     out.write(data)
@@ -81,13 +81,16 @@ def _body_writer(folder: str):
     return write
 
 
-def write_bodies(responses: DataFrame, folder: str) -> DataFrame:
-    """Write each response body unchanged to ``<folder>/<response_id>.json`` from the executors.
+def write_bodies(bodies: DataFrame, folder: str, suffix: str = ".json") -> DataFrame:
+    """Write each text of (id, body) unchanged to ``<folder>/<id><suffix>`` from the executors.
 
-    Returns (file_name, bytes) per file written. ``folder`` must be a URI or absolute
-    path on storage every executor can reach.
+    Returns (file_name, bytes) per file written, kept as a table beside the folder. ``folder``
+    must be a URI or absolute path on storage every executor can reach.
     """
-    return responses.select("response_id", "body").mapInPandas(_body_writer(folder), "file_name string, bytes long")
+    listing = f"{folder.rstrip('/')}-files"
+    bodies.select("id", "body").mapInPandas(_body_writer(folder, suffix), "file_name string, bytes long").write.mode(
+        "overwrite").parquet(listing)
+    return bodies.sparkSession.read.parquet(listing)
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

@@ -26,7 +26,7 @@ def start_landing(spark: SparkSession, source_dir: str, target: str, checkpoint:
                                 "left_anti").persist()
         write_batch(fresh.filter(F.col("status") == "ok").select(
             "response_id", "request_key", "fetched_at", "http_status", "duration_ms", "body", "source", "method",
-            "fetch_date").repartition("source", "method", "fetch_date"), raw, batch_id,
+            "fetch_date").hint("rebalance", "source", "method", "fetch_date"), raw, batch_id,
             ["source", "method", "fetch_date"])
         write_batch(fresh.filter(F.col("status") == "rejected").select(
             "response_id", "source", "method", "request_key", "fetched_at", "fetch_date", "http_status",

@@ -87,8 +87,8 @@ def test_csv_audit_counts_data_rows_per_file(spark, scratch):
     for name, text in texts.items():
         with open(os.path.join(folder, name), "w", newline="") as fh:
             fh.write(text)
-    got = {r.file_name: (r.rows, r.ok) for r in files.audit_csv_folder(spark, folder).collect()}
-    assert got == {"a.csv": (0, False), "b.csv": (0, False), "c.csv": (2, True)}
+    got = {r.file_name: (r.data_rows, r.ok) for r in files.audit_csv_folder(spark, folder).collect()}
+    assert got == {"a.csv": (0, False), "b.csv": (0, False), "c.csv": (2, True), "*.csv": (3, True)}
 
 
 def test_json_documents_keep_their_file_names(spark, scratch):
