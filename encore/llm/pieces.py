@@ -133,7 +133,7 @@ def encoded(text: Column | str, pieces: Pieces) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [pieces.encode(t) if t is not None else None for t in texts.to_pylist()]
+        ids = [pieces.encode(t.as_py()) if t.is_valid else None for t in texts]
         bounds = np.cumsum([0, *(0 if x is None else len(x) for x in ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *(x for x in ids if x is not None)]),
                                         mask=pa.array([x is None for x in ids]))
@@ -146,7 +146,7 @@ def decoded(ids: Column | str, pieces: Pieces) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        bounds, flat = lists.offsets.to_pylist(), lists.values.to_pylist()
-        texts = (b"".join([table[i] for i in flat[a:b]])[1:].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:], strict=False))
+        bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+        texts = (b"".join([table[i] for i in flat[a:b].tolist()])[1:].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:], strict=False))
         return pa.array([t if ok else None for t, ok in zip(texts, lists.is_valid().to_pylist(), strict=True)], pa.string())
     return decode(ids)
