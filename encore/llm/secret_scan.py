@@ -1,6 +1,7 @@
 """Find credentials in text, with a random forest that removes false alarms.
 
-Candidates are runs of at least 16 characters as keys and tokens have them; long words, ids and
+Candidates are whole values that follow a credential's name or a login's colon in a URL, of any length,
+and elsewhere runs of at least 16 characters as keys and tokens have them; long words, ids and
 hashes look the same. The forest judges each by its length, how often it changes between kinds of
 characters, how much of it ordinary words cover, the path it comes from and the words around it.
 It is trained on labelled findings.
@@ -26,8 +27,22 @@ DICTIONARY = ("the and ing tion ent ment with that from this have not are was fo
               "der die das und ein sch lich keit heit ung ver ber gen auf mit von zu ich "
               "les des une que eau eux aux oir ait ais elle ette pour par dans "
               "los las del con para ado ada idad ci mente ar er es en on or at re in an ed ou ti st nd th he ha").split()
+_NAMES = r"(?:passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer)"
+#: A text without any of these holds no such name, and no login; looking for them first is fast.
+_HINTS = ("passw", "pwd", "secret", "token", "key", "auth", "credential", "bearer", "://")
+#: What assigns a value to a name: a sign, with a type before it or a scheme after it.
+_SIGN = r"\\?[\"'`]?[ \t]*(?::[ \t]*\w+[ \t]*(?==))?(?:=>|:=|={1,3}|:)[ \t]*(?:(?:basic|bearer|token)[ \t]+)?"
 #: Names that credentials are assigned to, and words of made-up ones.
-SECRET_NAMES = re.compile(r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer)[\"']?\s*(=|:|=>|\s)\s*[\"']?$")
+SECRET_NAMES = re.compile(rf"(?i){_NAMES}[\"']?\s*(=|:|=>|\s)\s*[\"']?$")
+ASSIGNED = re.compile(rf"(?i)(?:{_NAMES}{_SIGN}\\?[\"'`]?|://[^\s/:@]*:)$")
+#: The whole value after a name, quoted or up to a space or separator, and the password of a URL. Where only a space
+#: stands between ("a secret place"), the value must be quoted or have a digit.
+VALUE = re.compile(rf"""(?i)(?=[:abcpst])(?:://[^\s/:@]*:(?P<login>[^\s/?#"<>]+)(?=@)|{_NAMES}(?:{_SIGN}|[ \t]+(?=["'`]|[^\s\d]*\d))"""
+                   rf"""(?!{_NAMES}\\?["'`]?[=:])(?:(?P<quote>\\?["'`])(?P<quoted>(?:\\.|[^\\\n])+?)(?P=quote)"""
+                   r"""|(?P<reference>[a-z_.]+[(\[]|https?://|<|\$?{|\$\()|(?P<plain>[^\s"'`,;]*[^\s"'`,;.)\]}>])))""")
+#: Values that only stand for one: variables and templates, and without quotes also constants, types, calls, fields and links.
+STANDS_FOR = re.compile(r"\$[A-Z_]+|\$?\{.*\}?|\$\(.*|<.*|%\(?\w*\)?s|[*.]+")
+REFERENCE = re.compile(rf"(?i)none|null|nil|true|false|undefined|str|string|bytes|{_NAMES}|(?:[a-z_]+\.)+[a-z_]+")
 EXAMPLES = re.compile(r"(?i)example|sample|dummy|placeholder|your[_-]|test|xxxx|fake")
 #: Prefixes that services give to their keys.
 KNOWN_PREFIXES = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-|sk_live_|AIza[A-Za-z0-9_-]{35}$|glpat-")
@@ -41,29 +56,45 @@ def described(candidate: str, before: str, after: str, path: str) -> tuple[list[
     """Features of a candidate, and 1 or 0 where its form alone proves what it is."""
     n = len(candidate)
     digits, capitals = sum(c.isdigit() for c in candidate), sum(c.isupper() for c in candidate)
-    named = bool(SECRET_NAMES.search(before))
+    assigned = bool(ASSIGNED.search(before))
+    named = assigned or bool(SECRET_NAMES.search(before))
     example = bool(EXAMPLES.search(before[-20:] + candidate + after))
     features = [n, len(_CHANGES.findall(candidate)) / n, sum(map(len, _WORDS.findall(candidate.lower()))) / n, digits / n,
-                capitals / n, len(set(candidate)) / n, named, before[-1:] in ("'", '"', "=", ":"), example,
+                capitals / n, len(set(candidate)) / n, (named + assigned) / 2, before[-1:] in ("'", '"', "=", ":"), example,
                 bool(EXAMPLES.search(path)), path.endswith((".md", ".lock", ".svg"))]
-    if not digits or digits == n and not named:
+    if not named and digits in (0, n) or not assigned and candidate.isalpha():
         label = 0
-    elif example:
+    elif example or before.rstrip()[-1:] == ":" and candidate.isalpha() and "://" not in before:
         label = None
     else:
-        label = 1 if named or KNOWN_PREFIXES.match(candidate) else None
+        label = 1 if assigned or named and digits and n >= 16 or KNOWN_PREFIXES.match(candidate) else None
     return [float(x) for x in features], label
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of each candidate, and where the words that name it begin. No two overlap."""
+    done = at = 0
+    lower = text.lower()
+    named = any(x in lower for x in _HINTS)
+    while m := named and VALUE.search(text, at):
+        kind = m.lastgroup
+        at, end = m.span(kind)
+        if kind == "reference" or STANDS_FOR.fullmatch(m[kind]) or kind == "plain" and REFERENCE.fullmatch(m[kind]):
+            continue
+        yield from ((*run.span(), run.start()) for run in CANDIDATE.finditer(text, done, at))
+        yield at, end, m.start()
+        done = at = end
+    yield from ((*run.span(), run.start()) for run in CANDIDATE.finditer(text, done))
+
+
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.schema([("doc_id", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("length", pa.int32()),
                       ("features", pa.list_(pa.float64())), ("label", pa.int32())])
     for batch in batches:
         rows = []
         for doc, content, text, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            for m in CANDIDATE.finditer(text or ""):
-                a, b = m.span()
-                features, label = described(m[0], text[max(0, a - 40):a], text[b:b + 20], path or "")
+            for a, b, name in _candidates(text or ""):
+                features, label = described(text[a:b], text[max(0, min(a - 40, name)):a], text[b:b + 20], path or "")
                 rows.append((doc, content, a, b - a, features, label))
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kind, strict=True)]
                                          if rows else [pa.array([], f.type) for f in kind], schema=kind)
@@ -76,8 +107,8 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, least: floa
     as the path. ``findings`` has reviewed examples (candidate, before, after, path, is_secret). Without it, candidates of
     these documents serve whose form proves what they are: known key prefixes and values assigned to
     names of credentials, against plain words and numbers. The forest is fitted to at most about
-    ``most_examples`` of each class, drawn by hash; it judges all candidates. While one class
-    has no example, only what the form proves is found. Null texts hold nothing.
+    ``most_examples`` of each class, drawn by hash; it judges all candidates whose form proves nothing, and with
+    ``findings`` all. While one class has no example, only what the form proves is found. Null texts hold nothing.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), "text", "source")
     found = stored(rows.mapInArrow(_found, _FOUND), "candidates")
@@ -92,7 +123,10 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, least: floa
         examples = known.where(draw < share).select(array_to_vector("features").alias("vector"), F.col("label").cast("double"), weight.alias("weight"))
         forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=40, maxDepth=6, seed=7).fit(examples)
         judged = forest.transform(found.withColumn("vector", array_to_vector("features")))
-        certain = judged.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= least)
+        probability = vector_to_array("probability")[1]
+        if findings is None:
+            probability = F.coalesce(F.col("label").cast("double"), probability)
+        certain = judged.withColumn("probability", probability).where(F.col("probability") >= least)
     return certain.select("doc_id", "content", "start", "length", "probability")
 
 
