@@ -6,7 +6,7 @@ mixed to their target weights, and the texts become ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.mixing import mixed_order
@@ -39,8 +39,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids."""
-    return docs.select("doc_id", "source", encoded("text", load_pieces()).alias("ids"))
+    """Turn each text into SentencePiece ids, in the order of the table's files.
+
+    A scan reads files in any order, so ``position`` counts the rows from 0 in the order they were written in.
+    """
+    rows = docs.select("doc_id", "source", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    written = Window.orderBy(F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long"), "file")
+    starts = files.select("file", (F.sum("n").over(written) - F.col("n")).alias("start"))
+    placed = rows.join(F.broadcast(starts), "file").withColumn("position", F.col("start") + F.col("row"))
+    ordered = placed.repartitionByRange("position").sortWithinPartitions("position")
+    return ordered.select("position", "doc_id", "source", encoded("text", load_pieces()).alias("ids"))
 
 
 STAGES = [("quality", keep_good), ("near duplicates", keep_one_of_each_group), ("secrets", remove_secrets),

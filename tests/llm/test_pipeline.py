@@ -26,3 +26,12 @@ def test_stages_take_odd_and_empty_tables(spark):
         after = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
         assert {r.doc_id for r in after.collect()} <= {None, 1, 3, 4}
         assert not corpus_pipeline.remove_secrets(spark, docs, "").where("text like '%AKIA%'").count()
+
+
+def test_ids_keep_the_order_of_the_mixed_table(spark, scratch):
+    """Later files are larger, and a scan takes large files first."""
+    rows = spark.range(0, 400, 1, 1).selectExpr("id doc_id", "repeat(concat('word', id, ' '), int(1 + id * id / 50)) text",
+                                                "'en' lang", "'a' source", "0L n_chars")
+    rows.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    ids = corpus_pipeline.encode_texts(spark, spark.read.parquet(f"{scratch}/mixed"), "")
+    assert [(r.position, r.doc_id) for r in ids.select("position", "doc_id").collect()] == [(i, i) for i in range(400)]
