@@ -38,3 +38,15 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, "x", 1), (1, "", "a", None, 2), (1, "", "a", None, 2)], kind)
     assert mixed_order(docs).count() == 3
     assert mixed_order(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_more_sources_than_parts(spark):
+    """1200 small sources of three blocks each, and a large one with a tenth of the weight."""
+    rows = [(i, "x" * 100, f"s{i % 1200}") for i in range(3600)] + [(9999, "x" * 5_400_000, "big")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixed_order(docs, block_bytes=100).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
+    slots = {(r.source, r.block): r.slot for r in found}
+    assert len(set(slots.values())) == len(slots) == 3601
+    turn = 1200 / 0.9
+    assert all(abs(slot - (block + 0.5) * turn) < 1.5 * turn for (source, block), slot in slots.items() if source != "big")
