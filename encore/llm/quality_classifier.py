@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.store import stored
@@ -87,7 +87,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x = _features(data, bounds)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0)[row:end], pa.ListArray.from_arrays(np.arange(0, x.size + 1, BUCKETS, dtype=np.int32), x.ravel())],
-                ["good", "features"])
+                ["weights", "features"])
 
 
 def _scorer(weights: np.ndarray, bias: float) -> Callable[[pa.Array], pa.Array]:
@@ -105,24 +105,31 @@ def scored_quality(docs: DataFrame, least: float = 0.5, most_examples: int = 10_
     """Add ``quality`` (0 to 1) and ``kept`` (quality of at least ``least``) to documents (doc_id, text).
 
     Accuracies are estimated over all documents; the scorer is fitted to at most about ``most_examples``
-    of them, drawn by hash, and judges all. A text without words has quality 0. Where there are no
-    examples of one class, all other texts have the quality 1.
+    of them, and judges all. Half of these are drawn by hash for each class, by the probability of belonging to it, so
+    a rare class is not missed; weights restore the true shares. A text without words has quality 0. Where the
+    votes over all documents show only one class, all other texts have the quality 1.
     """
     texts = docs.select("doc_id", "text")
     votes = stored(texts.mapInArrow(_voted, "doc_id long, n_words long, " + ", ".join(f"{x} int" for x in LABELLERS)), "labels")
     patterns = stored(votes.groupBy(*LABELLERS).agg(F.count(F.lit(1)).alias("n")), "patterns")
     good, rates = learn(patterns, LABELLERS)
     usable = votes.where("n_words >= 5 and doc_id is not null")
-    share = most_examples / max(most_examples, usable.count())
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    labels = chosen.select("doc_id", posterior(LABELLERS, good, rates).alias("good"))
-    examples = texts.join(F.broadcast(labels), "doc_id").select("good", "text").mapInArrow(_sampled, "good double, features array<double>")
-    both = stored(examples.select(array_to_vector("features").alias("features"), F.explode(F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("x")).select("features", "x.*"), "examples")
-    sums = {r.label: r.weight for r in both.groupBy("label").agg(F.sum("weight").alias("weight")).collect()}
+    judged = usable.select("doc_id", posterior(LABELLERS, good, rates).alias("good"))
+    seen = judged.agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("poor"), F.min("good").alias("least"), F.max("good").alias("most")).first()
     weights, bias = np.zeros(BUCKETS), 500.0
-    if min(sums.get(0.0, 0), sums.get(1.0, 0)) >= 1:
-        model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50).fit(both)
+    if seen.least is not None and seen.least < 0.5 <= seen.most:
+        def drawn(p: Column, total: float, seed: int) -> Column:
+            """Weight of a document as an example of a class that it belongs to with probability ``p``, or 0."""
+            share = F.least(F.lit(1.0), p * (most_examples / 2 / total))
+            return F.when(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30) < share, p / share).otherwise(0.0)
+
+        labels = judged.select("doc_id", F.array(drawn(1 - F.col("good"), seen.poor, 0), drawn(F.col("good"), seen.good, 1)).alias("weights"))
+        examples = texts.join(F.broadcast(labels.where("weights[0] + weights[1] > 0")), "doc_id").select("weights", "text").mapInArrow(
+            _sampled, "weights array<double>, features array<double>")
+        both = stored(examples.select(array_to_vector("features").alias("features"), F.posexplode("weights").alias("label", "weight"))
+                      .where("weight > 0").withColumn("label", F.col("label").cast("double")), "examples")
+        # The penalty shrinks with the share of a rare class, whose few examples it would outweigh otherwise.
+        rare = min(1.0, 10 * min(seen.good, seen.poor) / (seen.good + seen.poor))
+        model = LogisticRegression(weightCol="weight", regParam=0.001 * rare, maxIter=50).fit(both)
         weights, bias = model.coefficients.toArray(), model.intercept
     return docs.withColumn("quality", _scorer(weights, bias)("text")).withColumn("kept", F.col("quality") >= least)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from encore.llm.quality_classifier import scored_quality
 
 
@@ -19,3 +21,14 @@ def test_odd_texts(spark):
 
 def test_no_documents(documents):
     assert scored_quality(documents([])).count() == 0
+
+
+def test_rare_poor_documents_are_found(spark, sf001):
+    """Eight poor documents among thousands, of which an even draw of 400 examples would hold none or one."""
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
+    good = known.where("label = 1").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    poor = known.where("label = 0").orderBy("doc_id").limit(8).withColumn("copy", F.lit(0))
+    docs = good.union(poor).withColumn("doc_id", F.col("doc_id") * 100 + F.col("copy"))
+    kept = {r.label: r.share for r in scored_quality(docs, most_examples=400).groupBy("label").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.98 and kept[0] <= 0.25
