@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.common_lines import without_common_lines
+from encore.llm.fill_in_middle import restored, with_gaps
 from encore.llm.mixing import mixed_order
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.pieces import decoded, encoded, load_pieces
@@ -13,6 +15,7 @@ from encore.llm.quality_rules import judged_by_rules
 from encore.llm.repeated_passages import without_repeated_passages
 from encore.llm.secret_scan import find_secrets
 from encore.llm.sharding import assign_shards
+from encore.llm.token_alignment import TokenizerPair, aligned_tokens
 from encore.llm.topk import top_products
 
 SHARD_BYTES = 16 << 20
@@ -68,3 +71,23 @@ def piece_ids(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five vectors with the largest inner products for every fiftieth vector."""
     return top_products(_read(spark, base, "embeddings"))
+
+
+def texts_with_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of each document with its middle at the end, and of the text rebuilt from that."""
+    texts = with_gaps(_read(spark, base, "documents").select("doc_id", "text"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def common_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines of each document stand in ten documents or more, and a digest of the others."""
+    kept = without_common_lines(_read(spark, base, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common its links are in the corpus."""
+    aligned = aligned_tokens(_read(spark, base, "documents").select("doc_id", "text"), TokenizerPair())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_shared")
