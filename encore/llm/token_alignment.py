@@ -15,11 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.llm.blocks import blocks, extended, on_first_row, packed, unpacked
 from encore.llm.store import stored
@@ -33,6 +35,7 @@ _SAFE = regex.compile(r"(?<=\S) (?=\p{L})")
 _PART_CHARS = 1 << 18
 _RUN_BYTES = 1 << 20
 _BLOCK_BYTES = 8 << 20
+NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_shared", "n_best", "count_sum")
 _PAIRS = "array<struct<a: int, b: int, links: long>>"
 
 
@@ -122,72 +125,76 @@ class TokenizerPair:
             model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
             pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
             b = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-            a = [b""] * (max(self.ranks.values()) + 1)
-            for token, i in self.ranks.items():
-                a[i] = token
+            a_sizes, b_sizes = np.zeros(max(self.ranks.values()) + 1, np.int64), np.array([len(t) for t in b], np.int64)
+            a_sizes[list(self.ranks.values())] = [len(t) for t in self.ranks]
             splits = not any(regex.search(r"[^▁]▁", p) for p in pieces)
-            self._loaded = encoding.encode_ordinary, model.encode, a, b, splits
+            self._loaded = encoding.encode_to_numpy, model.encode, b, (a_sizes, b_sizes), splits
         return self._loaded
 
     def sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """How many bytes each id of either vocabulary stands for."""
-        return tuple(np.array([len(t) for t in tokens], np.int64) for tokens in self._load()[2:4])
+        return self._load()[3]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids by both, of the text with a space before it; none if the tokens of either don't add up to that."""
-        byte_ids, piece_ids, a_bytes, b_bytes, splits = self._load()
+        """Ids by both, of the text with a space before it; none if the pieces don't add up to that.
+
+        Byte-level tokens always do.
+        """
+        byte_ids, piece_ids, b_bytes, _, splits = self._load()
         none, text, start, found = np.zeros(0, np.int32), f" {text}", 0, []
         while start < len(text) > 1:
             cut = _SAFE.search(text, start + _PART_CHARS) if splits else None
             part = text[start:cut.start() if cut else len(text)]
-            raw, a, b = part.encode(), byte_ids(part), piece_ids(part[1:])
-            if b"".join([a_bytes[i] for i in a]) != raw or b"".join([b_bytes[i] for i in b]) != raw:
+            b = piece_ids(part[1:])
+            if b"".join(map(b_bytes.__getitem__, b)) != part.encode():
                 return none, none
-            found.append((np.array(a, np.int32), np.array(b, np.int32)))
+            found.append((byte_ids(part).astype(np.int32), np.array(b, np.int32)))
             start += len(part)
         return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (none, none)
 
 
-def _lists(ids: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), np.concatenate([np.zeros(0, np.int32), *ids]))
+def _squeezed(ids: np.ndarray) -> bytes:
+    return pa.Codec("zstd", 3).compress(ids.tobytes(), asbytes=True)
 
 
-def _tokens(table: pa.Table | pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and how many each has."""
-    lists = table[name].combine_chunks() if isinstance(table, pa.Table) else table[name]
-    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+def _ids(squeezed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.Codec("zstd").decompress(squeezed, 4 * n), np.int32)
 
 
 @functools.cache
-def _names(size: int, sign: str) -> np.ndarray:
-    """The text of each id below ``size``, with ``sign`` behind it."""
-    return np.array([f"{i}{sign}" for i in range(size)], object)
-
-
-def _group_texts(a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
-    """The parts of ``a1,a2|b1;a3|b2``: each token's id with the sign behind it, in order."""
-    parts = np.empty(len(a) + len(b), object)
-    for ids, own, other, side, size, last in ((a, a_groups, b_groups, "left", sizes[0], "|"), (b, b_groups, a_groups, "right", sizes[1], ";")):
-        ends = np.diff(own, append=own[-1:] + 1) > 0
-        texts = _names(size, ",")[ids]
-        texts[ends] = _names(size, last)[ids[ends]]
-        parts[np.arange(len(ids)) + np.searchsorted(other, own, side)] = texts
-    return parts
+def _names(size: int) -> np.ndarray:
+    """The digits of each id below ``size``, filled up with zero bytes, and room for a sign."""
+    return np.array([f"{i}" for i in range(size)], f"S{len(str(size)) + 1}").view(np.uint8).reshape(size, -1)
+
+
+def _group_texts(ids: tuple, in_groups: tuple, bounds: tuple, sizes: tuple) -> pa.Array:
+    """For each text its ids, group by group, as ``a1,a2|b1;a3|b2``."""
+    n_texts, width = len(bounds[0]) - 1, max(_names(len(s)).shape[1] for s in sizes)
+    signs = np.zeros((sum(map(len, ids)), width), np.uint8)
+    for side, (own, other, last) in enumerate(((*in_groups, b"|"), (*in_groups[::-1], b";"))):
+        names = _names(len(sizes[side]))
+        before = np.append(0, np.cumsum(np.bincount(other, minlength=int(own.max(initial=-1)) + 1)))
+        at = np.arange(len(own)) + before[own + side]
+        signs[at, :names.shape[1]] = names[ids[side]]
+        signs[at, -1] = np.where(np.diff(own, append=-1) != 0, last[0], ord(","))
+    ends = bounds[0] + bounds[1]
+    signs[ends[1:][np.diff(ends) > 0] - 1, -1] = 0
+    written = signs != 0
+    lengths = np.append(0, np.cumsum(written.sum(1)))[ends]
+    return pa.StringArray.from_buffers(n_texts, pa.py_buffer(lengths.astype(np.int32)), pa.py_buffer(signs[written]))
 
 
 def aligned_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     """Align the tokens of each document, and say how common its links are in the whole corpus.
 
-    Returns the documents without their text, with ``a_ids``, ``b_ids`` and ``groups`` (as ``a1,a2|b1;a3|b2``: the ids of
-    either tokenizer, group by group), and with the numbers ``n_a``, ``n_b``, ``n_groups``, ``n_links`` (pairs of tokens
-    whose bytes overlap), ``n_shared`` (pairs that share a group), ``count_sum`` (over the links: how many links of the
-    corpus join the same two ids) and ``n_best`` (links that are the most common ones of their B id, ties included).
+    Returns the documents without their text, with ``groups`` (as ``a1,a2|b1;a3|b2``: the ids of either tokenizer, group
+    by group), and with the numbers ``n_a``, ``n_b``, ``n_groups``, ``n_links`` (pairs of tokens whose bytes overlap),
+    ``n_shared`` (pairs that share a group), ``count_sum`` (over the links: how many links of the corpus join the same two
+    ids) and ``n_best`` (links that are the most common ones of their B id, ties included).
 
     A text has no tokens if it is null or empty, or if the tokens of either side don't add up to it: then all numbers
     are 0 and ``groups`` is empty. Repeated rows count each time. Columns named as the new ones are replaced.
     """
-    new = "a_ids array<int>, b_ids array<int>, groups string, n_a long, n_b long, n_groups long, n_links long, n_shared long, n_best long, count_sum long"
-
     def links(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         a_size, b_size = pair.sizes()
         return overlaps(np.cumsum(a_size[a]), np.cumsum(b_size[b]))
@@ -195,46 +202,45 @@ def aligned_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in blocks(batches, _BLOCK_BYTES):
             ids = [pair.encode(t.as_py()) for t in part["text"]]
-            a_ids, b_ids = (_lists(list(x)) for x in zip(*ids, strict=True))
-            a, b = a_ids.values.to_numpy(), b_ids.values.to_numpy()
+            n_a, n_b = (pa.array([len(x) for x in side], pa.int32()) for side in zip(*ids, strict=True))
+            a, b = (np.concatenate(side) for side in zip(*ids, strict=True))
             joined = [a[i].astype(np.int64) << 32 | b[j] for i, j in links(a, b)]
             kinds, often = np.unique(np.concatenate([np.zeros(0, np.int64), *joined]), return_counts=True)
             pairs = pa.StructArray.from_arrays([pa.array((kinds >> 32).astype(np.int32)), pa.array(kinds.astype(np.int32)), pa.array(often)],
                                                ["a", "b", "links"])
-            yield pa.RecordBatch.from_arrays([part["doc"], number, a_ids, b_ids, on_first_row(len(part), pairs)],
-                                             ["doc", "block", "a_ids", "b_ids", "pairs"])
-
-    def align(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        (a, n_a), (b, n_b) = _tokens(docs, "a_ids"), _tokens(docs, "b_ids")
-        a_size, b_size = pair.sizes()
-        a_groups, b_groups = groups(np.cumsum(a_size[a]), np.cumsum(b_size[b]))
-        a_bounds, b_bounds = np.append(0, np.cumsum(n_a)), np.append(0, np.cumsum(n_b))
+            docs = pa.StructArray.from_arrays([part["doc"], n_a, n_b], ["doc", "n_a", "n_b"])
+            yield pa.RecordBatch.from_arrays([on_first_row(1, docs), number[:1], pa.array([_squeezed(a)]), pa.array([_squeezed(b)]), on_first_row(1, pairs)],
+                                             ["docs", "block", "a", "b", "pairs"])
+
+    def align(block: pa.Table, counts: pa.Table) -> pa.Table:
+        docs = block["docs"].combine_chunks().flatten()
+        n = [pc.struct_field(docs, c).to_numpy() for c in ("n_a", "n_b")]
+        bounds = [np.append(0, np.cumsum(x, dtype=np.int64)) for x in n]
+        a, b = (_ids(block[c][0].as_py(), int(x[-1])) for c, x in zip(("a", "b"), bounds, strict=True))
+        in_groups = groups(*(np.cumsum(size[x]) for size, x in zip(pair.sizes(), (a, b), strict=True)))
         kinds = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
         order = np.argsort(kinds)
         kinds, often, best = kinds[order], counts["links"].to_numpy()[order], counts["best"].to_numpy()[order]
-        sums = np.zeros((3, len(docs) + 1), np.int64)
+        sums = np.zeros((3, len(docs)), np.int64)
         for i, j in links(a, b):
-            kind, row = np.searchsorted(kinds, a[i].astype(np.int64) << 32 | b[j]), np.searchsorted(a_bounds, i, "right") - 1
+            kind, row = np.searchsorted(kinds, a[i].astype(np.int64) << 32 | b[j]), np.searchsorted(bounds[0], i, "right") - 1
             edges = np.flatnonzero(np.diff(row, prepend=-1))
             for k, values in enumerate((np.ones(len(i), np.int64), best[kind].astype(np.int64), often[kind])):
                 sums[k, row[edges]] += np.add.reduceat(values, edges)
-        in_group = np.bincount(b_groups, minlength=1)[a_groups]
-        shared = np.append(0, np.cumsum(in_group))[a_bounds]
-        firsts = np.append(a_groups, a_groups[-1:] + 1 if len(a) else 0)[a_bounds]
-        texts = []
-        for row in range(len(docs)):
-            x, y = slice(*a_bounds[row:row + 2]), slice(*b_bounds[row:row + 2])
-            texts.append("".join(_group_texts(a[x], b[y], a_groups[x], b_groups[y], (len(a_size), len(b_size))))[:-1])
-        values = [docs["doc"], docs["a_ids"], docs["b_ids"], pa.array(texts, pa.string()), n_a, n_b, np.diff(firsts), sums[0, :-1], np.diff(shared), sums[1, :-1], sums[2, :-1]]
-        values = [pa.array(v, pa.int64()) if isinstance(v, np.ndarray) else v for v in values]
-        return pa.table(dict(zip(("doc", "a_ids", "b_ids", "groups", "n_a", "n_b", "n_groups", "n_links", "n_shared", "n_best", "count_sum"), values, strict=True)))
-
-    rows = packed(docs, "a_ids", "b_ids", "groups", "n_a", "n_b", "n_groups", "n_links", "n_shared", "n_best", "count_sum")
-    schema = extended(rows.select("doc").schema, f"block long, a_ids array<int>, b_ids array<int>, pairs {_PAIRS}")
+        last = np.append(in_groups[0], in_groups[0][-1:] + 1 if len(a) else 0)
+        shared = np.append(0, np.cumsum(np.bincount(in_groups[1], minlength=1)[in_groups[0]]))
+        numbers = [*n, np.diff(last[bounds[0]]), sums[0], np.diff(shared[bounds[0]]), sums[1], sums[2]]
+        return pa.table([pc.struct_field(docs, "doc"), _group_texts((a, b), in_groups, bounds, pair.sizes()), *(pa.array(x, pa.int64()) for x in numbers)],
+                        ["doc", "groups", *NUMBERS])
+
+    rows = packed(docs, "groups", *NUMBERS)
+    each = T.ArrayType(extended(rows.select("doc").schema, "n_a int, n_b int"))
+    schema = extended(T.StructType([T.StructField("docs", each)]), f"block long, a binary, b binary, pairs {_PAIRS}")
     tokens = stored(rows.mapInArrow(encode, schema), "token-blocks")
     pairs = tokens.select(F.col("block").alias("asking"), F.inline("pairs"))
     counts = pairs.groupBy("b", "a").agg(F.sum("links").alias("links"))
     ranked = counts.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b")))
     answers = pairs.drop("links").join(ranked.hint("merge"), ["b", "a"])
     both = tokens.drop("pairs").groupBy("block").cogroup(answers.groupBy("asking"))
-    return unpacked(both.applyInArrow(align, extended(tokens.select("doc").schema, new)))
+    new = ", ".join(f"{c} long" for c in NUMBERS)
+    return unpacked(both.applyInArrow(align, extended(tokens.select(F.col("docs")[0]["doc"].alias("doc")).schema, f"groups string, {new}")))
