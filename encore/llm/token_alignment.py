@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _SAFE = regex.compile(r"(?<=\S) (?=\p{L})")
 _PART_CHARS = 1 << 18
 _RUN_BYTES = 1 << 20
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 3 << 20
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_shared", "n_best", "count_sum")
 _PAIRS = "array<struct<a: int, b: int, links: long>>"
 
@@ -84,7 +84,7 @@ def groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     ends[a_ends] += 1
     ends[b_ends] += 1
     shared_a, shared_b = ends[a_ends] == 2, ends[b_ends] == 2
-    return np.cumsum(shared_a) - shared_a, np.cumsum(shared_b) - shared_b
+    return tuple(np.cumsum(shared, dtype=np.int32) - shared for shared in (shared_a, shared_b))
 
 
 def same_group(a_groups: np.ndarray, b_groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +125,7 @@ class TokenizerPair:
             model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
             pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
             b = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-            a_sizes, b_sizes = np.zeros(max(self.ranks.values()) + 1, np.int64), np.array([len(t) for t in b], np.int64)
+            a_sizes, b_sizes = np.zeros(max(self.ranks.values()) + 1, np.int32), np.array([len(t) for t in b], np.int32)
             a_sizes[list(self.ranks.values())] = [len(t) for t in self.ranks]
             splits = not any(regex.search(r"[^▁]▁", p) for p in pieces)
             self._loaded = encoding.encode_to_numpy, model.encode, b, (a_sizes, b_sizes), splits
@@ -135,6 +135,10 @@ class TokenizerPair:
         """How many bytes each id of either vocabulary stands for."""
         return self._load()[3]
 
+    def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the text the tokens of either side end."""
+        return tuple(np.cumsum(size[ids], dtype=np.int32) for size, ids in zip(self.sizes(), (a, b), strict=True))
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids by both, of the text with a space before it; none if the pieces don't add up to that.
 
@@ -173,8 +177,8 @@ def _group_texts(ids: tuple, in_groups: tuple, bounds: tuple, sizes: tuple) -> p
     signs = np.zeros((sum(map(len, ids)), width), np.uint8)
     for side, (own, other, last) in enumerate(((*in_groups, b"|"), (*in_groups[::-1], b";"))):
         names = _names(len(sizes[side]))
-        before = np.append(0, np.cumsum(np.bincount(other, minlength=int(own.max(initial=-1)) + 1)))
-        at = np.arange(len(own)) + before[own + side]
+        before = np.append(0, np.cumsum(np.bincount(other, minlength=int(own.max(initial=-1)) + 1))).astype(np.int32)
+        at = np.arange(len(own), dtype=np.int32) + before[own + side]
         signs[at, :names.shape[1]] = names[ids[side]]
         signs[at, -1] = np.where(np.diff(own, append=-1) != 0, last[0], ord(","))
     ends = bounds[0] + bounds[1]
@@ -196,8 +200,7 @@ def aligned_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     are 0 and ``groups`` is empty. Repeated rows count each time. Columns named as the new ones are replaced.
     """
     def links(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        a_size, b_size = pair.sizes()
-        return overlaps(np.cumsum(a_size[a]), np.cumsum(b_size[b]))
+        return overlaps(*pair.ends(a, b))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in blocks(batches, _BLOCK_BYTES):
@@ -217,7 +220,7 @@ def aligned_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         n = [pc.struct_field(docs, c).to_numpy() for c in ("n_a", "n_b")]
         bounds = [np.append(0, np.cumsum(x, dtype=np.int64)) for x in n]
         a, b = (_ids(block[c][0].as_py(), int(x[-1])) for c, x in zip(("a", "b"), bounds, strict=True))
-        in_groups = groups(*(np.cumsum(size[x]) for size, x in zip(pair.sizes(), (a, b), strict=True)))
+        in_groups = groups(*pair.ends(a, b))
         kinds = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
         order = np.argsort(kinds)
         kinds, often, best = kinds[order], counts["links"].to_numpy()[order], counts["best"].to_numpy()[order]
