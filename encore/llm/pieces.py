@@ -140,6 +140,21 @@ def encoded(text: Column | str, pieces: Pieces) -> Column:
     return encode(text)
 
 
+def encoded_with_proof(text: Column | str, pieces: Pieces) -> Column:
+    """The ``ids`` of each text, and whether they decode to exactly that text (``exact``; null for a null text)."""
+    table = pieces.decoder()
+
+    @F.arrow_udf("struct<ids: array<int>, exact: boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, exact = [], []
+        for text in texts.to_pylist():
+            found = None if text is None else pieces.encode(text)
+            ids.append(found)
+            exact.append(None if text is None else b"".join(map(table.__getitem__, found.tolist()))[1:] == text.encode())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["ids", "exact"])
+    return encode(text)
+
+
 def decoded(ids: Column | str, pieces: Pieces) -> Column:
     """The text that ``encoded`` made the ids from. Bytes that are no UTF-8 become U+FFFD."""
     table = pieces.decoder()

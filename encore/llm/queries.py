@@ -9,7 +9,7 @@ from encore.llm.common_lines import without_common_lines
 from encore.llm.fill_in_middle import restored, with_gaps
 from encore.llm.mixing import mixed_order
 from encore.llm.near_duplicates import near_duplicate_groups
-from encore.llm.pieces import decoded, encoded, load_pieces
+from encore.llm.pieces import encoded_with_proof, load_pieces
 from encore.llm.quality_classifier import scored_quality
 from encore.llm.quality_rules import judged_by_rules
 from encore.llm.repeated_passages import without_repeated_passages
@@ -63,9 +63,8 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    pieces = load_pieces()
-    docs = _read(spark, base, "documents").select("doc_id", "text").withColumn("ids", encoded("text", pieces))
-    return docs.select("doc_id", "ids", F.size("ids").alias("n_ids"), decoded("ids", pieces).eqNullSafe(F.col("text")).alias("exact"))
+    found = _read(spark, base, "documents").select("doc_id", encoded_with_proof("text", load_pieces()).alias("found"))
+    return found.select("doc_id", "found.ids", F.size("found.ids").alias("n_ids"), F.coalesce("found.exact", F.lit(True)).alias("exact"))
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
