@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
 def csv_rows(text: str) -> Iterator[list[str]]:
     """Records of a CSV text, the header included; an empty line gives an empty list."""
     csv.field_size_limit(sys.maxsize)
@@ -23,6 +27,17 @@ def _not_json(name: str) -> None:
     raise ValueError(name)
 
 
+def _elements(text: str) -> list[str | None]:
+    """The texts of a valid list's elements as they stand, so that no number loses digits; null for a null element."""
+    decoder, found, at = json.JSONDecoder(), [], _SPACE.match(text).end() + 1
+    while text[start := _SPACE.match(text, at).end()] != "]":
+        end = decoder.raw_decode(text, start)[1]
+        found.append(None if text[start:end] == "null" else text[start:end])
+        at = _SPACE.match(text, end).end()
+        at += text[at] == ","
+    return found
+
+
 def records_of(text: str | None, kind: str) -> tuple[str | None, list[str | None]]:
     """Why a file is unusable (null if it is usable), and its records as JSON texts."""
     if text is None:
@@ -34,11 +49,12 @@ def records_of(text: str | None, kind: str) -> tuple[str | None, list[str | None
             return "invalid_json", []
         if not isinstance(found, list):
             return "not_a_list", []
+        found = _elements(text)
     else:
         rows = csv_rows(text)
         header = next(rows, [])
-        found = [{name: row[k] if k < len(row) else None for k, name in enumerate(header)} for row in rows if row]
-    return None if found else "no_records", [None if x is None else json.dumps(x) for x in found]
+        found = [json.dumps({name: row[k] if k < len(row) else None for k, name in enumerate(header)}) for row in rows if row]
+    return None if found else "no_records", found
 
 
 @F.arrow_udf(T.StructType().add("reason", "string").add("records", T.ArrayType(T.StringType())))

@@ -22,16 +22,12 @@ LIST_LITERAL_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyC
 # A list literal of quoted strings: [ 'a', "b'c" ] with backslash escapes; nothing else.
 # The quantifiers are possessive, so the length of a name is not bounded by the matcher's stack.
 _QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
-LIST_LITERAL_PATTERN = r"^\s*\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*+)?\s*\]\s*$"
+LIST_LITERAL_PATTERN = r"^\s*\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*+)?\s*\]\s*\z"
 # Escapes for a character's number that JSON lacks, after an even number of backslashes.
 _SHORT_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 _LONG_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\U0000([0-9a-fA-F]{4})"
 
 
-def _nfc(s):
-    return None if s is None else unicodedata.normalize("NFC", s)
-
-
 def _fold(s):
     return None if s is None else unicodedata.normalize("NFC", s).casefold()
 
@@ -58,12 +54,6 @@ def _nfc_trim(s):
     return None if s is None else unicodedata.normalize("NFC", s).strip()
 
 
-@pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form of a string."""
-    return s.map(_nfc, na_action="ignore")
-
-
 @pandas_udf(StringType())
 def fold(s: pd.Series) -> pd.Series:
     """Key for substring search: NFC and case-folded, spacing kept."""
@@ -82,12 +72,6 @@ def collapsed_key(s: pd.Series) -> pd.Series:
     return s.map(_key_collapsed, na_action="ignore")
 
 
-@pandas_udf(StringType())
-def clean_name(s: pd.Series) -> pd.Series:
-    """Display name: NFC, trimmed, inner white space collapsed, empty as null."""
-    return s.map(_clean, na_action="ignore")
-
-
 @pandas_udf(StringType())
 def nfc_trim(s: pd.Series) -> pd.Series:
     """NFC and trimmed, case kept."""

@@ -20,7 +20,7 @@ PLAY_COLUMNS = ["listener_id", "track_id", "artist_name", "track_name", "album_n
 
 # Characters Python treats as white space inside ASCII text.
 _ASCII_SPACE = "[ \\t\\n\\r\\x0B\\f\\x1C-\\x1F]+"
-_ASCII_ONLY = "^[\\x00-\\x7F]*$"
+_ASCII_ONLY = "^[\\x00-\\x7F]*\\z"
 
 _CLEANED = StructType([StructField(n, StringType()) for n in
                        ("artist_name", "track_name", "album_name", "artist_key", "track_key")])
@@ -160,9 +160,9 @@ CATALOG_COLUMNS = ["row_id", "track_id", "artists", "album_name", "track_name",
 def load_track_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed catalog lines, quarantined lines with a reason)."""
     d = F.col("release_date")
-    precision = (F.when(d.rlike(r"^[0-9]{4}$"), F.lit("year"))
-                  .when(d.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.lit("month"))
-                  .when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(d, "yyyy-MM-dd").isNotNull(),
+    precision = (F.when(d.rlike(r"^[0-9]{4}\z"), F.lit("year"))
+                  .when(d.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), F.lit("month"))
+                  .when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(d, "yyyy-MM-dd").isNotNull(),
                         F.lit("day")))
     date = (F.when(precision == "year", F.try_to_date(F.concat(d, F.lit("-01-01")), "yyyy-MM-dd"))
              .when(precision == "month", F.try_to_date(F.concat(d, F.lit("-01")), "yyyy-MM-dd"))

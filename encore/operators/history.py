@@ -9,6 +9,10 @@ from encore.functions.text import first_listed, match_key
 from encore.operators.plays import catalog_tracks, first_deliveries
 
 
+#: Seconds since 1970 that lie in the years 1 to 9999.
+UTS_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def tracks_by_name(names: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``found_id`` to distinct names (artist, track, album); names without a track drop out.
 
@@ -49,10 +53,10 @@ def resolve_play_tracks(scrobbles: DataFrame, catalog: DataFrame) -> DataFrame:
 def user_history(flat: DataFrame, listeners: DataFrame, catalog: DataFrame) -> DataFrame:
     """Finished plays of flattened responses, each once, with listener account and catalog track.
 
-    Polls overlap, so the same play comes in several responses. Of equal user names and of
+    Polls overlap, so the same play comes in several responses. One whose time no calendar has isn't finished. Of equal user names and of
     tracks with equal names, the lowest id counts.
     """
-    plays = flat.where("played_uts is not null").select(
+    plays = flat.where(F.col("played_uts").between(*UTS_RANGE)).select(
         "username", F.timestamp_seconds("played_uts").alias("played_at"), "artist", "track").distinct()
     accounts = listeners.groupBy("username").agg(F.min("listener_id").alias("listener_id"))
     names = plays.select("artist", "track", F.lit(None).cast("string").alias("album")).distinct()

@@ -25,7 +25,7 @@ def usable_pages(responses: DataFrame, page_size: int = 10) -> DataFrame:
     start = F.regexp_extract("request_key", r"(?:^|&)_start=([0-9]+)", 1)
     pages = with_facts(pages.dropDuplicates(["response_id"])).withColumn("_v", F.try_parse_json("body"))
     pages = pages.filter(F.col("_f.valid") & is_array(F.col("_v")) & (start != ""))
-    pages = pages.withColumn("page_start", start.cast("int"))
+    pages = pages.withColumn("page_start", start.try_cast("int"))
     w = Window.partitionBy("page_start").orderBy(F.desc("fetched_at"), F.desc("response_id"))
     latest = pages.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
     return latest.select("page_start", F.try_variant_get("_v", "$", "array<variant>").alias("items"))

@@ -30,9 +30,9 @@ def _outside(c: Column, lo, hi) -> Column:
 
 def release_date_ok(c: Column) -> Column:
     """YYYY, YYYY-MM (valid month) or YYYY-MM-DD (valid calendar date)."""
-    return (c.rlike(r"^[0-9]{4}$")
-            | c.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
-            | (c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()))
+    return (c.rlike(r"^[0-9]{4}\z")
+            | c.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
+            | (c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()))
 
 
 def _rows(counts: DataFrame, names: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from encore.operators import quality as ops
 from encore.plans.params import as_utc
 from encore.session import output_root
-from encore.sources.tables import RAW_TABLES, Tables
+from encore.sources.tables import Tables
 
 # Key of each raw table for the duplicate check.
 DUPLICATE_KEYS = {
@@ -28,6 +28,11 @@ ARRIVAL_COLUMNS = {
 }
 
 
+# Tables that services and people fill; saved charts and partners' lists have checks of their own.
+COMPLETE_TABLES = ("track_catalog", "artist_profiles", "listeners", "scrobbles", "api_responses", "staging_raw",
+                   "staging_changes", "air_readings", "payments")
+
+
 class QualityGateError(RuntimeError):
     """Raised when a quality gate run has failing checks."""
 
@@ -39,9 +44,9 @@ def check_schema(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_completeness(spark: SparkSession, base: str) -> DataFrame:
-    """Missing-value share of every column of every raw table."""
+    """Missing-value share of every column of the nine collected tables."""
     t = Tables(spark, base)
-    return ops.check_completeness({name: getattr(t, name) for name in RAW_TABLES})
+    return ops.check_completeness({name: getattr(t, name) for name in COMPLETE_TABLES})
 
 
 def check_duplicates(spark: SparkSession, base: str) -> DataFrame:

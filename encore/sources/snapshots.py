@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another name on the same storage."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.rename(jpath, jvm.org.apache.hadoop.fs.Path(new_path)):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def snapshot_path(root: str, dataset: str, snapshot_ts: int) -> str:
     return f"{root.rstrip('/')}/{dataset}/snapshot_ts={int(snapshot_ts)}"
 
@@ -56,12 +63,3 @@ def finished_snapshots(spark: SparkSession, root: str, dataset: str, marker: str
             if fs.exists(done):
                 stamps.append(int(name.split("=", 1)[1]))
     return sorted(stamps)
-
-
-def read_snapshot(spark: SparkSession, root: str, dataset: str, as_of_ts: int | None = None,
-                  fmt: str = "parquet") -> DataFrame | None:
-    """The latest finished snapshot (at or before ``as_of_ts`` when given), or None."""
-    stamps = [s for s in finished_snapshots(spark, root, dataset) if as_of_ts is None or s <= as_of_ts]
-    if not stamps:
-        return None
-    return spark.read.format(fmt).load(snapshot_path(root, dataset, stamps[-1]))

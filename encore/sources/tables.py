@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = (
     "track_catalog", "artist_profiles", "listeners", "scrobbles", "api_responses",
     "staging_raw", "staging_changes", "air_readings", "payments",
-    "chart_manifests", "chart_files",
+    "chart_manifests", "chart_files", "artist_searches", "partner_catalog",
 )
 
 

@@ -1,8 +1,5 @@
 """Structured Streaming jobs over landed responses and delivered play events.
 
-Every stream uses ``foreachBatch`` with exactly-once bookkeeping of its own: each
-micro-batch writes only into folders named by its batch id (so a replayed batch
-overwrites its own earlier attempt) and new keys are found by an anti join against the
-keys written by earlier batches. Progress lives in the checkpoint; restarting from it
-never loses or repeats a row.
+What a stream has to remember (events seen, counts so far) is kept in Spark's state store, so a
+restart from the checkpoint neither loses nor repeats a row.
 """

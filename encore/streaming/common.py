@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from encore.sources import snapshots
 
+# State on executors' disks, with only its changes written to the checkpoint after each batch.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -25,27 +30,28 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
     return reader.parquet(source_dir)
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start ``handler(batch_df, batch_id)`` for every micro-batch, with a checkpoint."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
-    return writer.start()
+def started(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start ``writer`` with its state on disk: over all that has arrived, or every five minutes."""
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")).start()
+
 
+def to_batches(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Write what each micro-batch changed to ``path/batch_id=<id>``.
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows that batches before ``batch_id`` wrote under ``path`` (empty when none)."""
-    if not snapshots.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.filter(F.col("batch_id") < batch_id)
+    A folder appears complete or not at all, and stays as it is when a batch runs again after a crash. So other
+    streams can follow the table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, done, attempt = batch.sparkSession, f"{path}/batch_id={batch_id}", f"{path}/_attempts/{uuid.uuid4().hex}"
+        if not snapshots.exists(spark, done):
+            batch.write.parquet(attempt)
+            snapshots.move(spark, attempt, done)
+    return rows.writeStream.outputMode("update").foreachBatch(write)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one batch's rows to ``path/batch_id=<id>``, replacing an earlier attempt."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch_id={batch_id}")
+def batches(path: str) -> str:
+    """The folders that ``to_batches`` has written."""
+    return f"{path}/batch_id=*"

@@ -1,4 +1,4 @@
-"""Continuous landing of API responses: accepted bodies to the raw table, the rest to quarantine."""
+"""Continuous landing of API responses: accepted bodies as they are, the rest in quarantine with a reason."""
 
 from __future__ import annotations
 
@@ -8,42 +8,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.responses import classify_landing
 from encore.sources.schemas import API_RESPONSES
-from encore.streaming.common import earlier_batches, file_stream, run_batches, write_batch
+from encore.streaming.common import file_stream, started
 
 RESULT_COLUMNS = ["response_id", "source", "method", "fetched_at", "status", "reason"]
 
 
 def start_landing(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Land new response files from ``source_dir`` into ``target/raw`` and ``target/quarantine``."""
-    raw, quarantine, seen = f"{target}/raw", f"{target}/quarantine", f"{target}/landed_ids"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prior = earlier_batches(session, seen, batch_id, "response_id long, fetch_month date, batch_id long")
-        classified = classify_landing(batch).withColumn("fetch_month", F.trunc("fetch_date", "month"))
-        fresh = classified.join(prior.select("response_id", "fetch_month"), ["response_id", "fetch_month"],
-                                "left_anti").persist()
-        write_batch(fresh.filter(F.col("status") == "ok").select(
-            "response_id", "request_key", "fetched_at", "http_status", "duration_ms", "body", "source", "method",
-            "fetch_date").hint("rebalance", "source", "method", "fetch_date"), raw, batch_id,
-            ["source", "method", "fetch_date"])
-        write_batch(fresh.filter(F.col("status") == "rejected").select(
-            "response_id", "source", "method", "request_key", "fetched_at", "fetch_date", "http_status",
-            "duration_ms", "reason", "error_message", "body"), quarantine, batch_id)
-        write_batch(fresh.select("response_id", "fetch_month"), seen, batch_id, ["fetch_month"])
-        fresh.unpersist()
-
-    stream = file_stream(spark, source_dir, API_RESPONSES, files_per_batch)
-    return run_batches(stream, handle, checkpoint, available_now)
+    """Land each response of ``source_dir`` once in ``target``, accepted and rejected ones in folders of their own.
+
+    The state store remembers every response id, so a response landed again is recognised however late it comes.
+    """
+    rows = classify_landing(file_stream(spark, source_dir, API_RESPONSES, files_per_batch))
+    return started(spark, rows.writeStream.format("parquet").partitionBy("status", "fetch_date").option("path", target), checkpoint, available_now)
 
 
 def landed(spark: SparkSession, target: str) -> DataFrame:
     """The landing log: one row per landed response with status and reason."""
-    ok = (spark.read.option("basePath", f"{target}/raw").parquet(f"{target}/raw")
-               .select("response_id", "source", "method", "fetched_at", F.lit("ok").alias("status"),
-                       F.lit(None).cast("string").alias("reason")))
-    rej = (spark.read.option("basePath", f"{target}/quarantine").parquet(f"{target}/quarantine")
-                .select("response_id", "source", "method", "fetched_at", F.lit("rejected").alias("status"),
-                        "reason"))
-    return ok.unionByName(rej).select(*RESULT_COLUMNS)
+    return spark.read.parquet(target).select(*RESULT_COLUMNS)
+
+
+def accepted(spark: SparkSession, target: str) -> DataFrame:
+    """The raw table: accepted responses with their bodies unchanged."""
+    return spark.read.parquet(target).where("status = 'ok'").drop("status", "reason", "error_message")
+
+
+def quarantined(spark: SparkSession, target: str) -> DataFrame:
+    """Rejected responses, each with its reason."""
+    return spark.read.parquet(target).where(F.col("status") == "rejected").drop("status")

@@ -1,143 +1,88 @@
 """Streams over delivered play events: deduplication, five-minute charts, track totals.
 
-A redelivered copy has the same event_id and played_at as the first delivery, so keys
-already seen are kept as (event_id, play_month) partitioned by play month: the anti
-join of a micro-batch only reads the months that occur in it (dynamic partition
-pruning), and lateness of any size is handled exactly.
+Charts and totals follow the table that ``start_dedup`` writes, so no event counts twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.plays import track_artist
 from encore.sources.schemas import SCROBBLES
-from encore.streaming.common import earlier_batches, file_stream, run_batches, write_batch
+from encore.streaming.common import batches, file_stream, started, to_batches
 
 DEDUP_COLUMNS = ["event_id", "listener_id", "track_id", "played_at", "received_at", "source"]
 WINDOW = "5 minutes"
-# Plays may arrive up to ten days after they happened; windows stay open that long.
-LATENESS = dt.timedelta(days=10)
+# Plays may arrive up to ten days after they happened.
+LATENESS = "11 days"
 
 
-def _ranked(totals: DataFrame) -> DataFrame:
-    """Position of each artist within its window: plays descending, then artist."""
-    w = Window.partitionBy("window_start").orderBy(F.desc("plays"), F.asc("artist"))
-    return totals.withColumn("rank", F.row_number().over(w))
+def start_dedup(spark: SparkSession, source_dir: str, plays: str, checkpoint: str, tracked: bool = False,
+                available_now: bool = True, files_per_batch: int | None = None, lateness: str = LATENESS) -> StreamingQuery:
+    """Append each event's first delivery once to the table ``plays``; with ``tracked``, of deliveries that name a track.
 
+    Copies of an event share its play time. The state store holds an event until ``lateness`` after it; what comes
+    later than that is dropped. An event is new in the micro-batch that saw it first, by the time at which that
+    batch began: the clocks of machines that take over from each other must not differ by more than a restart takes.
+    """
+    rows = file_stream(spark, source_dir, SCROBBLES, files_per_batch).where("played_at is not null")
+    if tracked:
+        rows = rows.where("track_id is not null")
+    others = [c for c in DEDUP_COLUMNS if c not in ("event_id", "played_at")]
+    seen = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("played_at", lateness)
+    events = seen.groupBy("event_id", "played_at").agg(F.min_by(F.struct(*others), "received_at").alias("first"), F.min("seen_at").alias("seen_at"))
+    new = events.where(F.col("seen_at") == F.current_timestamp()).select("event_id", "played_at", "first.*").select(*DEDUP_COLUMNS)
+    return started(spark, to_batches(new, plays), checkpoint, available_now)
 
-def _new_events(batch: DataFrame, batch_id: int, seen: str, require_track: bool) -> DataFrame:
-    """First deliveries in ``batch`` of events no earlier batch has emitted."""
-    session = batch.sparkSession
-    rows = batch.filter(F.col("played_at").isNotNull())
-    if require_track:
-        rows = rows.filter(F.col("track_id").isNotNull())
-    cols = [c for c in SCROBBLES.fieldNames() if c != "event_id"]
-    firsts = (rows.groupBy("event_id").agg(F.min_by(F.struct(*cols), "received_at").alias("_r"))
-                  .select("event_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
-                  .withColumn("play_month", F.trunc(F.to_date("played_at"), "month")))
-    prior = earlier_batches(session, seen, batch_id, "event_id long, play_month date, batch_id long")
-    return firsts.join(prior.select("event_id", "play_month"), ["event_id", "play_month"], "left_anti")
 
+def deduplicated(spark: SparkSession, plays: str) -> DataFrame:
+    return spark.read.parquet(plays).select(*DEDUP_COLUMNS)
 
-def start_dedup(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Append each event's first delivery once to ``target/plays``."""
-    plays = f"{target}/plays"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_events(batch, batch_id, plays, require_track=False)
-        write_batch(fresh.select(*DEDUP_COLUMNS, "play_month"), plays, batch_id, ["play_month"])
+def _new_plays(spark: SparkSession, plays: str, files_per_batch: int | None) -> DataFrame:
+    return file_stream(spark, batches(plays), T.StructType([SCROBBLES[c] for c in DEDUP_COLUMNS]), files_per_batch)
 
-    stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
-    return run_batches(stream, handle, checkpoint, available_now)
 
+def _window_counts(spark: SparkSession, plays: str, catalog: DataFrame, files_per_batch: int | None, lateness: str) -> DataFrame:
+    """Plays per five-minute window and credited artist, as a stream."""
+    credited = _new_plays(spark, plays, files_per_batch).withWatermark("played_at", lateness).join(track_artist(catalog), "track_id")
+    counts = credited.groupBy(F.window("played_at", WINDOW), "artist").agg(F.count(F.lit(1)).alias("plays"))
+    return counts.select(F.col("window.start").alias("window_start"), "artist", "plays")
 
-def deduplicated(spark: SparkSession, target: str) -> DataFrame:
-    path = f"{target}/plays"
-    return spark.read.option("basePath", path).parquet(path).select(*DEDUP_COLUMNS)
 
+def start_trending(spark: SparkSession, plays: str, catalog: DataFrame, target: str, checkpoint: str,
+                   available_now: bool = True, files_per_batch: int | None = None, lateness: str = LATENESS) -> StreamingQuery:
+    """Follow the table ``plays``, and write the new counts of all windows that changed; ``trending`` reads them."""
+    counts = _window_counts(spark, plays, catalog, files_per_batch, lateness)
+    return started(spark, to_batches(counts, target), checkpoint, available_now)
 
-def start_trending(spark: SparkSession, source_dir: str, catalog: DataFrame, target: str, checkpoint: str,
-                   available_now: bool = True, files_per_batch: int | None = None,
-                   lateness: dt.timedelta = LATENESS) -> StreamingQuery:
-    """Per micro-batch, count new events per (five-minute window, credited artist).
 
-    Counts are written as per-batch deltas; ``trending`` sums them. Each batch also
-    advances the watermark (latest play time seen minus ``lateness``) and appends the
-    windows it closes, with their final counts and ranks, to ``closed_windows``.
-    """
-    seen, deltas = f"{target}/events", f"{target}/window_counts"
-    marks, closed = f"{target}/watermarks", f"{target}/closed_windows"
-    artists = track_artist(catalog)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        fresh = _new_events(batch, batch_id, seen, require_track=True).join(artists, "track_id").persist()
-        write_batch(fresh.select("event_id", "play_month"), seen, batch_id, ["play_month"])
-        counts = (fresh.groupBy(F.window("played_at", WINDOW).start.alias("window_start"), "artist")
-                       .agg(F.count(F.lit(1)).alias("plays")))
-        write_batch(counts, deltas, batch_id)
-        prior = earlier_batches(session, marks, batch_id, "latest timestamp, watermark timestamp, batch_id long")
-        before = prior.agg(F.max("latest").alias("latest"), F.max("watermark").alias("watermark")).first()
-        newest = batch.agg(F.max("played_at")).first()[0]
-        latest = max([t for t in (before["latest"], newest) if t is not None], default=None)
-        fresh.unpersist()
-        if latest is None:
-            return
-        mark = latest - lateness
-        session.createDataFrame([(latest, mark)], "latest timestamp, watermark timestamp").write.mode(
-            "overwrite").parquet(f"{marks}/batch_id={batch_id}")
-        end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
-        newly = end <= F.lit(mark)
-        if before["watermark"] is not None:
-            newly = newly & (end > F.lit(before["watermark"]))
-        totals = (session.read.option("basePath", deltas).parquet(deltas)
-                         .filter((F.col("batch_id") <= batch_id) & newly)
-                         .groupBy("window_start", "artist").agg(F.sum("plays").cast("bigint").alias("plays")))
-        write_batch(_ranked(totals).select("window_start", "artist", "plays", "rank"), closed, batch_id)
-
-    stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
-    return run_batches(stream, handle, checkpoint, available_now)
-
-
-def closed_windows(spark: SparkSession, target: str) -> DataFrame:
-    """The chart table of windows already closed by the watermark."""
-    path = f"{target}/closed_windows"
-    return (spark.read.option("basePath", path).parquet(path)
-                 .select("window_start", "artist", "plays", "rank"))
+def start_closed_windows(spark: SparkSession, plays: str, catalog: DataFrame, target: str, checkpoint: str,
+                         available_now: bool = True, files_per_batch: int | None = None, lateness: str = LATENESS) -> StreamingQuery:
+    """Follow the table ``plays``, and append each window once, when no more plays of it can come; ``trending`` reads them."""
+    counts = _window_counts(spark, plays, catalog, files_per_batch, lateness)
+    return started(spark, counts.writeStream.format("parquet").option("path", target), checkpoint, available_now)
 
 
 def trending(spark: SparkSession, target: str) -> DataFrame:
-    """The five-minute chart table: plays per (window, artist) and rank within the window."""
-    path = f"{target}/window_counts"
-    totals = (spark.read.option("basePath", path).parquet(path)
-                   .groupBy("window_start", "artist").agg(F.sum("plays").alias("plays")))
-    return _ranked(totals).select("window_start", "artist", F.col("plays").cast("bigint"), "rank")
+    """The five-minute charts: plays per (window, artist), latest count, and the artist's rank within the window."""
+    counts = spark.read.parquet(target).groupBy("window_start", "artist").agg(F.max("plays").alias("plays"))
+    order = Window.partitionBy("window_start").orderBy(F.desc("plays"), "artist")
+    return counts.withColumn("rank", F.row_number().over(order))
 
 
-def start_track_totals(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
+def start_track_totals(spark: SparkSession, plays: str, target: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Per micro-batch, new distinct events and latest play time per track."""
-    seen, deltas = f"{target}/events", f"{target}/track_counts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_events(batch, batch_id, seen, require_track=True).persist()
-        write_batch(fresh.select("event_id", "play_month"), seen, batch_id, ["play_month"])
-        write_batch(fresh.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"),
-                                                  F.max("played_at").alias("last_played_at")), deltas, batch_id)
-        fresh.unpersist()
-
-    stream = file_stream(spark, source_dir, SCROBBLES, files_per_batch)
-    return run_batches(stream, handle, checkpoint, available_now)
+    """Follow the table ``plays``, and write the new totals of all tracks that were played; ``track_totals`` reads them."""
+    totals = _new_plays(spark, plays, files_per_batch).groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.max("played_at").alias("last_played_at"))
+    return started(spark, to_batches(totals, target), checkpoint, available_now)
 
 
 def track_totals(spark: SparkSession, target: str) -> DataFrame:
     """Running totals per track: distinct events and latest play."""
-    path = f"{target}/track_counts"
-    return (spark.read.option("basePath", path).parquet(path).groupBy("track_id")
-                 .agg(F.sum("plays").cast("bigint").alias("plays"), F.max("last_played_at").alias("last_played_at")))
+    return spark.read.parquet(target).groupBy("track_id").agg(
+        F.max("plays").alias("plays"), F.max("last_played_at").alias("last_played_at"))

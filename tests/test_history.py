@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.filetext import records_of
+from encore.operators.history import user_history
 from encore.operators.topk import numbered_in_groups
 from encore.plans import files, history
 from tests import brute
@@ -71,6 +72,8 @@ def test_records_of_files():
     assert reason is None and [json.loads(x) for x in found] == [
         {"a": "3", "b": 'x "y"\nz'}, {"a": None, "b": None}, {"a": "6", "b": "5"}, {"a": None, "b": None}]
     assert records_of("\n1\n", "csv") == (None, ["{}"])
+    assert records_of(' [ 1e400,[1, 2] , null ]\n', "json") == (None, ["1e400", "[1, 2]", None])
+    assert records_of("[]", "json") == ("no_records", [])
     assert records_of('[1, null, {"a": "\\ud800"}]', "json") == (None, ["1", None, '{"a": "\\ud800"}'])
     for text, kind, why in [(None, "csv", "no_content"), ("", "csv", "no_records"), ("a,b\n", "csv", "no_records"), ("[]", "json", "no_records"),
                             ("{}", "json", "not_a_list"), ("[1", "json", "invalid_json"), ("[NaN]", "json", "invalid_json")]:
@@ -106,3 +109,11 @@ def test_positions_in_a_group_that_fills_many_tasks(spark):
     got = numbered_in_groups(rows.repartition(8), "g", [F.desc("score"), F.asc("id")]).toPandas()
     expected = got.sort_values(["score", "id"], ascending=[False, True]).groupby("g").cumcount() + 1
     pd.testing.assert_series_equal(got["pos"].astype("int64").sort_index(), expected.sort_index(), check_names=False)
+
+
+def test_plays_at_times_beyond_any_calendar_are_not_finished(spark):
+    """Made up for the test."""
+    flat = spark.createDataFrame([("a", 10**16, "x", "y"), ("a", 1, "x", "y"), ("a", None, "x", "y")], "username string, played_uts long, artist string, track string")
+    listeners = spark.createDataFrame([], "username string, listener_id long")
+    catalog = spark.createDataFrame([], "track_id string, artists string, track_name string, album_name string")
+    assert user_history(flat, listeners, catalog).count() == 1

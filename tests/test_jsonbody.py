@@ -8,7 +8,7 @@ from encore.functions.jsonbody import body_facts
 BODIES = ["", " ", "{}", "[]", " [1, 2] ", "null", "true", "1", "-0.5e3", '"x"', '"x', "{", "[1", "[1,]", "1 2", "1,2", "1],[2", '1,"w":2',
           '1},{"v":1', "{'a': 1}", "NaN", "[NaN]", "<html></html>", '{"error": null}', '{"error": 6, "message": "no such page"}',
           '{"a": {"error": 1}}', '[{"error": 1}]', '{"message": "fine"}', '{"a": 1, "a": 2}', '{"a": 1} x', "01", '{a: 1}', "[[], {}, null]",
-          '{"message": null, "error": 1}', '"\\u00e9\\n"', "\n{\"error\":\t1}\r\n", '{"a":1}}', "[1]]", "// c\n1"]
+          '{"message": null, "error": 1}', '"\\u00e9\\n"', "\n{\"error\":\t1}\r\n", '{"a":1}}', "[1]]", "// c\n1", '{"message": "a", "message": "b"}', "[" * 900 + "]" * 900]
 
 
 def _expected(body):
@@ -28,6 +28,14 @@ def test_facts_agree_with_a_strict_parser(spark):
         assert tuple(r.f) == _expected(r.body), r.body
 
 
+@pytest.mark.parametrize("end,valid", [("", True), ("]", False)])
+def test_long_numbers_are_valid(spark, end, valid):
+    """Made up for the test: more digits than a parser takes by default."""
+    bodies = ["1" * 1500, f'[{"7" * 1500}]']
+    rows = spark.createDataFrame([(b + end,) for b in bodies], "body string")
+    assert [r.f.valid for r in rows.select(body_facts(rows.body).alias("f")).collect()] == [valid] * 2
+
+
 @pytest.mark.parametrize("end,valid", [("]", True), ("", False)])
 def test_long_bodies_are_read_whole(spark, end, valid):
     """40 MB: more than a VARIANT was once allowed to hold."""

@@ -22,6 +22,7 @@ def test_pager_edge_cases(spark):
     """Each case: the landed pages, and the (page, first id, last id) runs that must come out."""
     cases = [
         ([(0, 200, "[]")], []),
+        ([(0, 200, _page(0, 4)), (10**12, 200, _page(0, 4))], [(0, 0, 4)]),
         ([(0, 200, _page(0, 4)), (10, 200, _page(10, 20))], [(0, 0, 4)]),
         ([(0, 200, _page(0, 12)), (10, 200, _page(10, 15))], [(0, 0, 12), (10, 10, 15)]),
         ([(0, 200, _page(0, 10)), (10, 500, "oops"), (20, 200, _page(20, 30))], [(0, 0, 10)]),

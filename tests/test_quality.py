@@ -6,7 +6,6 @@ import pytest
 
 from encore.operators import quality as ops
 from encore.plans import quality
-from encore.sources.tables import RAW_TABLES
 from tests import brute
 
 AS_OF = pd.Timestamp("2025-01-01", tz="UTC")
@@ -18,7 +17,8 @@ def test_completeness_matches_pandas(spark, request, which):
     got = {(r.table_name, r.column_name): (r.rows, r.missing, r.passed)
            for r in quality.check_completeness(spark, base).collect()}
     expected = {}
-    for name in RAW_TABLES:
+    for name in ("track_catalog", "artist_profiles", "listeners", "scrobbles", "api_responses", "staging_raw", "staging_changes",
+                 "air_readings", "payments"):
         df = brute.load(base, name)
         for c in df.columns:
             col = df[c]
