@@ -88,7 +88,9 @@ def dedup_latest_profiles(profiles: DataFrame) -> DataFrame:
     return latest.select("fetch_id", "source", "artist_id", "name", "popularity", "listeners", "fetched_at")
 
 
-MERGE_COLUMNS = ["event_id", "listener_id", "track_id", "played_at", "received_at", "source", "ms_played"]
+MERGE_SCHEMA = ("event_id long, listener_id long, track_id string, played_at timestamp, received_at timestamp, source string, "
+                "ms_played long")
+MERGE_COLUMNS = [column.split()[0] for column in MERGE_SCHEMA.split(", ")]
 
 
 def latest_delivery(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from encore.operators import cleaning as ops
 from encore.plans.params import as_utc
 from encore.session import output_root
+from encore.sources.parts import read_parts, replace_parts
 from encore.sources.schemas import TRACK_CATALOG
 from encore.sources.tables import Tables
 
@@ -45,18 +46,27 @@ def incremental_merge_plays(spark: SparkSession, base: str, cutoff=DEFAULT_CUTOF
                             target: str | None = None) -> DataFrame:
     """Upsert the deliveries received from ``cutoff`` on into the play table as of then.
 
-    The table before the batch is written as version 0 and the merged table as version
-    1; merging is idempotent, so replaying the batch on version 1 gives version 1 again.
+    Both loads are batches of ``merge_batch``, and the second replaces only the months it has plays of. Merging a batch
+    again changes nothing.
     """
     when = as_utc(cutoff)
-    s = Tables(spark, base).scrobbles
+    s = Tables(spark, base).scrobbles.select(*ops.MERGE_COLUMNS)
     root = target or f"{output_root(spark)}/plays-{time.time_ns()}"
-    before = ops.latest_delivery(s.filter(F.col("received_at") < F.lit(when)).select(*ops.MERGE_COLUMNS))
-    batch = s.filter(F.col("received_at") >= F.lit(when))
-    before.write.mode("overwrite").parquet(f"{root}/version=0")
-    merged = ops.merge_plays(spark.read.parquet(f"{root}/version=0"), batch)
-    merged.write.mode("overwrite").parquet(f"{root}/version=1")
-    return spark.read.parquet(f"{root}/version=1").select(*ops.MERGE_COLUMNS)
+    merge_batch(s.filter(F.col("received_at") < F.lit(when)), root)
+    merge_batch(s.filter(F.col("received_at") >= F.lit(when)), root)
+    return read_parts(spark, root, ops.MERGE_SCHEMA)
+
+
+def merge_batch(batch: DataFrame, root: str) -> int:
+    """Merge delivered plays into the table under ``root``, by event; returns the number of the table's new version.
+
+    Only months that the batch has plays of are read and written; plays without a time are a part of their own. Copies
+    of an event must agree on its time.
+    """
+    month = F.coalesce(F.date_format("played_at", "yyyy-MM"), F.lit("none"))
+    touched = [r[0] for r in batch.select(month).distinct().collect()]
+    before = read_parts(batch.sparkSession, root, ops.MERGE_SCHEMA, touched)
+    return replace_parts(ops.merge_plays(before, batch).withColumn("month", month), root, "month")
 
 
 def load_track_catalog(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

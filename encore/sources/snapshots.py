@@ -30,6 +30,12 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be moved to {new_path}")
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, jpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+
+
 def snapshot_path(root: str, dataset: str, snapshot_ts: int) -> str:
     return f"{root.rstrip('/')}/{dataset}/snapshot_ts={int(snapshot_ts)}"
 
