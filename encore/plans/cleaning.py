@@ -7,7 +7,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.text import first_listed
 from encore.operators import cleaning as ops
+from encore.operators.spelling import reconcile_catalogs
 from encore.plans.params import as_utc
 from encore.session import output_root
 from encore.sources.parts import read_parts, replace_parts
@@ -37,6 +39,12 @@ def reconcile_artist_sources(spark: SparkSession, base: str) -> DataFrame:
     return ops.reconcile_artist_sources(Tables(spark, base).artist_profiles)
 
 
+def reconcile_track_catalogs(spark: SparkSession, base: str) -> DataFrame:
+    """A partner's track list linked to the catalog, with release years filled in and conflicting ones marked."""
+    t = Tables(spark, base)
+    return reconcile_catalogs(t.partner_catalog, t.track_catalog.withColumn("artist", first_listed(F.col("artists"))))
+
+
 def flatten_artist_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Fetched artist profiles as typed rows."""
     return ops.flatten_artist_payloads(Tables(spark, base).artist_profiles)

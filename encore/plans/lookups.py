@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import fold, parse_list_literal
 from encore.operators import lookups as ops
-from encore.operators import search
+from encore.operators import search, spelling
 from encore.operators.plays import track_artist, track_first_line, unique_plays
 from encore.sources.tables import Tables
 
@@ -48,11 +48,14 @@ def search_tracks(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
     return ranked.select("query", "rank", "track_id", "track_name", "match_type", "plays")
 
 
+def _artist_names(t: Tables) -> DataFrame:
+    """Distinct names anywhere in the catalog's artist lists."""
+    return t.track_catalog.select(F.explode(parse_list_literal(F.col("artists"))).alias("artist")).filter(F.col("artist").isNotNull()).distinct()
+
+
 def _artist_matches(t: Tables) -> DataFrame:
     queries = search.query_keys(_requests(t, "search", "spotify"))
-    names = (t.track_catalog.select(F.explode(parse_list_literal(F.col("artists"))).alias("artist"))
-             .filter(F.col("artist").isNotNull()).distinct()
-             .withColumn("item_key", fold("artist")))
+    names = _artist_names(t).withColumn("item_key", fold("artist"))
     per_track = unique_plays(t.scrobbles, cols=("track_id",)).groupBy("track_id").agg(
         F.count(F.lit(1)).alias("n"))
     credited = (per_track.join(track_artist(t.track_catalog), "track_id")
@@ -77,6 +80,15 @@ def best_artist_match(spark: SparkSession, base: str) -> DataFrame:
     return queries.join(best, "query", "left").select("query", "artist", "match_type", "plays")
 
 
+def tolerant_artist_search(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
+    """For each name that people typed, up to 30 artists at most two typing errors away."""
+    t = Tables(spark, base)
+    plays = unique_plays(t.scrobbles, cols=("track_id",), require_track=False).groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+    credited = plays.join(track_artist(t.track_catalog), "track_id").groupBy("artist").agg(F.sum("n").alias("plays"))
+    artists = _artist_names(t).join(credited, "artist", "left").fillna(0, ["plays"])
+    return spelling.tolerant_search(t.artist_searches, artists, limit)
+
+
 def lookup_artists_by_ids(spark: SparkSession, base: str) -> DataFrame:
     """Batch lookup of artist profiles by service id, in request order."""
     t = Tables(spark, base)

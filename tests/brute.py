@@ -23,16 +23,17 @@ def fold(s):
     return None if s is None else unicodedata.normalize("NFC", s).casefold()
 
 
-def first_artist(artists):
-    if artists is None:
-        return None
+def artist_names(artists):
+    """Names of a list literal; none if it is no list of strings."""
     try:
-        v = ast.literal_eval(artists)
+        v = ast.literal_eval(artists or "[]")
     except (ValueError, SyntaxError):
-        return None
-    if isinstance(v, list) and all(isinstance(x, str) for x in v) and v:
-        return v[0]
-    return None
+        return []
+    return v if isinstance(v, list) and all(isinstance(x, str) for x in v) else []
+
+
+def first_artist(artists):
+    return next(iter(artist_names(artists)), None)
 
 
 def track_artists(catalog: pd.DataFrame) -> dict:
