@@ -5,10 +5,14 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators import history
+from encore.operators.plays import first_deliveries
 from encore.operators.responses import flatten_scrobbles
 from encore.session import output_root
+from encore.sources import files
 from encore.sources.tables import Tables
 
 
@@ -26,6 +30,22 @@ def load_user_history(spark: SparkSession, base: str, target: str | None = None)
     return spark.read.parquet(target)
 
 
+PLAY_FIELDS = "event_id long, listener_id long, track_id string, artist_name string, track_name string, album_name string, played_at timestamp, ms_played long"
+
+
+def export_play_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Hand over all plays as JSON files, one list per day, and return what reading them back gives.
+
+    Files in ``target`` are replaced; those of days without plays are left alone.
+    """
+    schema = T.StructType.fromDDL(PLAY_FIELDS)
+    target = target or f"{output_root(spark)}/play-history-{time.time_ns()}"
+    plays = first_deliveries(Tables(spark, base).scrobbles, schema.names, require_played=True).select(schema.names)
+    named = plays.withColumn("file_name", F.date_format("played_at", "'plays_'yyyy-MM-dd'.json'"))
+    files.write_json_arrays(named, target, "file_name", ["played_at", "event_id"])
+    return files.read_json_arrays(spark, target, schema)
+
+
 def listener_retention(spark: SparkSession, base: str) -> DataFrame:
     """Share of each month's new listeners who play again in later months."""
     return history.listener_retention(Tables(spark, base).scrobbles)

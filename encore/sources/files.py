@@ -9,13 +9,16 @@ own mark for null is a word between control characters, so it can't be taken for
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.sources import snapshots
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\r\n", "emptyValue": '""',
@@ -50,6 +53,30 @@ def write_json(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_json_arrays(df: DataFrame, folder: str, name: str, order: list[str]) -> None:
+    """Write one JSON array to ``folder`` for each file name in column ``name``, with its rows in ``order``.
+
+    Nulls are kept and text is unescaped. The arrays are written elsewhere first and then take the place of files of
+    their name, each at once, so a run that fails leaves none incomplete. A file comes from one task, row by row.
+    """
+    spark, attempt = df.sparkSession, f"{folder.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
+    rows = Window.partitionBy(name).orderBy(*order)
+    opening = F.when(F.row_number().over(rows) == 1, "[").otherwise(",")
+    closing = F.when(F.lead(F.lit(True)).over(rows).isNull(), "]").otherwise("")
+    record = F.to_json(F.struct(*[c for c in df.columns if c != name]), JSON_WRITE)
+    df.select(name, F.concat(opening, record, closing).alias("line")).write.partitionBy(name).text(attempt)
+    written = snapshots.matching(spark, f"{attempt}/{name}=*/part-*")
+    snapshots.replace_files(spark, [(path, f"{folder.rstrip('/')}/{path.split('/')[-2].split('=', 1)[1]}") for path in written])
+
+
+def read_json_arrays(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The elements of all arrays in ``folder``, with their ``file_name`` and their position in it, ``pos``, from 1."""
+    found = spark.read.schema(schema).options(**JSON_READ, multiLine="true", pathGlobFilter="*.json").json(folder)
+    placed = found.select(F.col("_metadata.file_name").alias("file_name"), "*", F.monotonically_increasing_id().alias("_at"))
+    order = Window.partitionBy("file_name").orderBy("_at")
+    return placed.select("file_name", F.row_number().over(order).cast("long").alias("pos"), *schema.names)
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_READ).json(path)
 

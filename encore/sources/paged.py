@@ -18,7 +18,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 PAGE_SCHEMA = "page_start int, pos int, record string, page_size int, error string"
 
@@ -32,6 +32,26 @@ def _load(spec: str):
     return getattr(importlib.import_module(module), name)
 
 
+def fetched(fetcher: str, start: int, size: int, max_retries: int, backoff: float) -> tuple[list, str | None]:
+    """The records of a page, or none and the last error when every attempt failed."""
+    fetch, error = _load(fetcher), None
+    for attempt in range(1 + max_retries):
+        try:
+            items = json.loads(fetch(start, size))
+            if not isinstance(items, list):
+                raise ValueError("page body is not a JSON array")
+            return items, None
+        except Exception as exc:  # any failure of the remote call is retried
+            error = f"{type(exc).__name__}: {exc}"
+            if attempt < max_retries:
+                time.sleep(backoff * (2 ** attempt))
+    return [], error
+
+
+def _text(item) -> str | None:
+    return None if item is None else json.dumps(item, ensure_ascii=False)
+
+
 class _Page(InputPartition):
     def __init__(self, start: int):
         super().__init__(start)
@@ -51,27 +71,58 @@ class PagedApiReader(DataSourceReader):
         return [_Page(i * self.page_size) for i in range(pages)]
 
     def read(self, partition):
-        fetch = _load(self.fetcher)
-        error = None
-        for attempt in range(1 + self.max_retries):
-            try:
-                body = fetch(partition.start, self.page_size)
-                items = json.loads(body)
-                if not isinstance(items, list):
-                    raise ValueError("page body is not a JSON array")
-                break
-            except Exception as exc:  # any failure of the remote call is retried
-                error = f"{type(exc).__name__}: {exc}"
-                if attempt < self.max_retries:
-                    time.sleep(self.backoff * (2 ** attempt))
-        else:
-            yield (partition.start, None, None, None, error)
-            return
+        items, error = fetched(self.fetcher, partition.start, self.page_size, self.max_retries, self.backoff)
         if not items:
-            yield (partition.start, None, None, 0, None)
+            yield (partition.start, None, None, None if error else 0, error)
         for pos, item in enumerate(items, 1):
-            yield (partition.start, pos, None if item is None else json.dumps(item, ensure_ascii=False),
-                   len(items), None)
+            yield (partition.start, pos, _text(item), len(items), None)
+
+
+class _Span(InputPartition):
+    def __init__(self, start: int, size: int):
+        super().__init__(start)
+        self.start, self.size = start, size
+
+
+class PagedApiStream(DataSourceStreamReader):
+    """New records of an API that only grows. The offset is the number of records read."""
+
+    def __init__(self, options: dict):
+        self.fetcher = options["fetcher"]
+        self.page_size = int(options.get("page_size", 10))
+        self.retry = int(options.get("max_retries", 3)), float(options.get("backoff_seconds", 2.0))
+        self.known = 0
+
+    def _page(self, start: int) -> list:
+        items, error = fetched(self.fetcher, start, self.page_size, *self.retry)
+        if error:
+            raise PageFetchError(f"page at offset {start} failed: {error}")
+        return items
+
+    def initialOffset(self) -> dict:
+        return {"records": 0}
+
+    def latestOffset(self) -> dict:
+        """Find the end with few requests: step on by twice as many pages each time, then halve the gap."""
+        pages, step = self.known // self.page_size, 1
+        while len(self._page((pages + step) * self.page_size)):
+            pages, step = pages + step, 2 * step
+        while step > 1:
+            step //= 2
+            pages += step * bool(self._page((pages + step) * self.page_size))
+        self.known = pages * self.page_size + min(self.page_size, len(self._page(pages * self.page_size)))
+        return {"records": self.known}
+
+    def partitions(self, start: dict, end: dict) -> list:
+        first, last = start["records"], end["records"]
+        return [_Span(k, min(self.page_size, last - k)) for k in range(first, last, self.page_size)]
+
+    def read(self, partition):
+        items = self._page(partition.start)
+        if len(items) < partition.size:
+            raise PageFetchError(f"records from offset {partition.start} are gone")
+        for pos, item in enumerate(items[:partition.size], partition.start + 1):
+            yield (None, pos, _text(item), None, None)
 
 
 class PagedApiSource(DataSource):
@@ -87,6 +138,9 @@ class PagedApiSource(DataSource):
     def reader(self, schema):
         return PagedApiReader(self.options)
 
+    def streamReader(self, schema):
+        return PagedApiStream(self.options)
+
 
 def read_pages(spark: SparkSession, fetcher: str, page_size: int = 10, max_records: int = 100,
                max_retries: int = 3, backoff_seconds: float = 2.0) -> DataFrame:
@@ -113,3 +167,13 @@ def paged_scan(spark: SparkSession, fetcher: str, page_size: int = 10, max_recor
     recs = rows.filter(F.col("pos").isNotNull()).join(kept.select("page_start", "offset"), "page_start")
     out = recs.select((F.col("offset") + F.col("pos")).cast("int").alias("pos"), "page_start", "record")
     return out.filter(F.col("pos") <= max_records)
+
+
+def follow_pages(spark: SparkSession, fetcher: str, page_size: int = 10, max_retries: int = 3, backoff_seconds: float = 2.0) -> DataFrame:
+    """(pos, record) of an API that only grows, as a stream: each micro-batch holds the records added since the last.
+
+    Its checkpoint keeps how far it has read, so a restart neither loses nor repeats records.
+    """
+    spark.dataSource.register(PagedApiSource)
+    return (spark.readStream.format("paged_api").option("fetcher", fetcher).option("page_size", page_size)
+                 .option("max_retries", max_retries).option("backoff_seconds", backoff_seconds).load().select("pos", "record"))

@@ -36,6 +36,27 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files that match ``pattern``."""
+    fs, jpath, _ = _fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(jpath)]
+
+
+def replace_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Give files other names on the same storage, each at once in place of one that has that name."""
+    if not moves:
+        return
+    fs, _, jvm = _fs(spark, moves[0][1])
+    path, rename = jvm.org.apache.hadoop.fs.Path, getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    for old, new in moves:
+        # Some storages rename onto a file that exists only when told to.
+        if not fs.rename(path(old), path(new)):
+            context.rename(path(old), path(new), how)
+
+
 def snapshot_path(root: str, dataset: str, snapshot_ts: int) -> str:
     return f"{root.rstrip('/')}/{dataset}/snapshot_ts={int(snapshot_ts)}"
 

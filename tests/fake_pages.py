@@ -34,3 +34,18 @@ def broken_needed_page(start, limit):
 
 def oversized(start, limit):
     return _page(start, limit + 2, 1000) if start == 0 else _page(start, limit, 1000)
+
+
+def grown_to_67(start, limit):
+    return flaky_page(start, limit, 67)
+
+
+def grown_to_90(start, limit):
+    return flaky_page(start, limit, 90)
+
+
+def flaky_page(start, limit, total):
+    CALLS[start, total] = CALLS.get((start, total), 0) + 1
+    if start % 20 == 0 and CALLS[start, total] == 1:
+        raise ConnectionError("temporary failure")
+    return _page(start, limit, total)
