@@ -7,7 +7,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from encore.llm.pieces import DEFAULT_MODEL, decoded, encoded, load_pieces
+from encore.llm.pieces import DEFAULT_MODEL, decoded, encoded, encoded_with_proof, load_pieces
 
 ODD = ["", " ", "  a  b ", "a\nb\tc\r\n\n", "▁x ▁", "日本語 🎉 é", "x" * 5000, "\x00", " \n ", "Ünïcödé and plain words."]
 
@@ -61,3 +61,5 @@ def test_columns(documents, pieces):
     assert {r.doc_id: r.back for r in got} == dict(rows)
     assert next(r.ids for r in got if r.text == "") == []
     assert documents([]).select(encoded("text", pieces)).count() == 0
+    proven = {r.text: r.found for r in documents(rows).select("text", encoded_with_proof("text", pieces).alias("found")).collect()}
+    assert {t: (f.ids, f.exact) for t, f in proven.items()} == {r.text: (r.ids, None if r.text is None else True) for r in got}
