@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
@@ -88,6 +88,27 @@ def dedup_latest_profiles(profiles: DataFrame) -> DataFrame:
     return latest.select("fetch_id", "source", "artist_id", "name", "popularity", "listeners", "fetched_at")
 
 
+def profile_history(profiles: DataFrame) -> DataFrame:
+    """Every version of each artist's figures and genres, per source, with the time from which and until which it held.
+
+    A version lasts while fetches bring the same values; null ``valid_to`` marks the current one. Of fetches at one time
+    the highest fetch_id counts.
+    """
+    artist, values = ["source", "name_key"], ["followers", "popularity", "listeners", "plays", "genres"]
+    whole = lambda c: F.when(F.col(c).rlike(r"^[0-9]+\z"), F.col(c).try_cast("long"))
+    genres = F.array_sort(F.array_distinct(F.transform("genres", lambda g: F.trim(F.lower(g)))))
+    fetched = profiles.select("source", collapsed_key("name").alias("name_key"), "fetched_at", "fetch_id", F.struct(
+        F.col("followers.total").alias("followers"), F.col("popularity").cast("int").alias("popularity"), whole("listeners").alias("listeners"),
+        whole("playcount").alias("plays"), genres.alias("genres")).alias("now"))
+    counted = fetched.groupBy(*artist, "fetched_at").agg(F.max_by("now", "fetch_id").alias("now"))
+    in_time = Window.partitionBy(*artist).orderBy("fetched_at")
+    changed = (~F.lag("now").over(in_time).eqNullSafe(F.col("now"))).cast("int")
+    versions = counted.withColumn("changed", changed).withColumn("version", F.sum("changed").over(in_time)).groupBy(*artist, "version").agg(
+        F.min("fetched_at").alias("valid_from"), F.first("now").alias("now"), F.count(F.lit(1)).alias("fetches"))
+    until = F.lead("valid_from").over(Window.partitionBy(*artist).orderBy("valid_from"))
+    return versions.select(*artist, "valid_from", until.alias("valid_to"), *[f"now.{v}" for v in values], "fetches")
+
+
 MERGE_SCHEMA = ("event_id long, listener_id long, track_id string, played_at timestamp, received_at timestamp, source string, "
                 "ms_played long")
 MERGE_COLUMNS = [column.split()[0] for column in MERGE_SCHEMA.split(", ")]

@@ -34,6 +34,13 @@ def dedup_latest_profiles(spark: SparkSession, base: str) -> DataFrame:
     return ops.dedup_latest_profiles(Tables(spark, base).artist_profiles)
 
 
+def artist_profile_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write every version of each artist profile, with its period of validity, to ``target``."""
+    target = target or f"{output_root(spark)}/profile-history-{time.time_ns()}"
+    ops.profile_history(Tables(spark, base).artist_profiles).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def reconcile_artist_sources(spark: SparkSession, base: str) -> DataFrame:
     """Both services' artist profiles cross-referenced by normalised name."""
     return ops.reconcile_artist_sources(Tables(spark, base).artist_profiles)
