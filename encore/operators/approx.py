@@ -14,6 +14,29 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+# Size of the sketches of response times: quantiles are right to about half a percent of ranks, merged ones too.
+DURATION_K = 800
+DURATION_SKETCHES = "source string, day date, calls long, timed long, sketch binary"
+
+
+def duration_sketches(responses: DataFrame) -> DataFrame:
+    """Calls and a mergeable sketch of response times per (source, day); a response landed again counts once."""
+    day = F.to_date("fetched_at").alias("day")
+    return responses.dropDuplicates(["response_id"]).groupBy("source", day).agg(
+        F.count(F.lit(1)).alias("calls"), F.count("duration_ms").alias("timed"),
+        F.kll_sketch_agg_bigint("duration_ms", DURATION_K).alias("sketch"))
+
+
+def duration_quantiles(sketches: DataFrame, units: tuple[str, ...] = ("week", "month")) -> DataFrame:
+    """Calls and response times (p50, p95, p99) per source and week or month, from the sketches of their days."""
+    periods = F.explode(F.array(*[F.struct(F.lit(u).alias("unit"), F.trunc("day", u).alias("period_start")) for u in units]))
+    merged = sketches.select("*", periods.alias("p")).groupBy("source", "p.unit", "p.period_start").agg(
+        F.sum("calls").alias("calls"), F.sum("timed").alias("timed"),
+        F.kll_merge_agg_bigint(F.when(F.col("timed") > 0, F.col("sketch")), DURATION_K).alias("sketch"))
+    at = lambda share: F.when(F.col("timed") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)))
+    return merged.select("source", "unit", "period_start", "calls", at(0.5).alias("p50_ms"), at(0.95).alias("p95_ms"), at(0.99).alias("p99_ms"))
+
+
 def listener_sketches(plays: DataFrame) -> DataFrame:
     """Mergeable HLL sketches of listeners per (track, month), for storing and rolling up."""
     month = F.trunc(F.to_date("played_at"), "month")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators import approx
 from encore.operators import responses as ops
 from encore.session import output_root
+from encore.sources.parts import part_folders, read_parts, replace_parts
 from encore.sources.schemas import API_RESPONSES
 from encore.sources.tables import Tables
 
@@ -39,6 +44,24 @@ def ingest_metrics(spark: SparkSession, base: str) -> DataFrame:
     return ops.ingest_metrics(Tables(spark, base).api_responses)
 
 
+def response_time_trends(spark: SparkSession, base: str, target: str | None = None, until: str | None = None) -> DataFrame:
+    """Calls and response times per source, by week and by month.
+
+    Sketches of finished days are kept in ``target``, and a run reads only the responses of days since the last run, up to
+    ``until`` (a date, itself left out; default: all days).
+    """
+    target = target or f"{output_root(spark)}/response-times-{time.time_ns()}"
+    done = max(part_folders(spark, target), default="0001-01-01")
+    until = until or "9999-12-31"
+    if done < until:
+        new = Tables(spark, base).api_responses.where((F.col("fetched_at") >= F.lit(done).cast("timestamp")) & (F.col("fetched_at") < F.lit(until).cast("timestamp")))
+        sketches = approx.duration_sketches(new).checkpoint()
+        last = sketches.agg(F.max("day")).first()[0]
+        if last:
+            replace_parts(sketches.withColumn("until", F.lit(min(until, str(last + dt.timedelta(days=1))))), target, "until")
+    return approx.duration_quantiles(read_parts(spark, target, approx.DURATION_SKETCHES))
+
+
 def write_landing(classified: DataFrame, target: str) -> tuple[str, str, str]:
     """Write accepted bodies (unchanged) to ``target/raw`` partitioned by source, method and
     fetch date, rejected responses with their reason to ``target/quarantine``, and the

@@ -2,7 +2,8 @@ import math
 
 import pytest
 
-from encore.plans import approx
+from encore.plans import approx, responses
+from encore.sources.parts import part_folders
 from tests import brute
 
 
@@ -70,3 +71,26 @@ def test_heavy_hitters_count_exactly(spark):
         F.when(F.col("id") % 4 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("track_id")).repartition(7)
     assert [tuple(r) for r in heavy_hitters(df, share=0.2).collect()] == [("hot", 5000)]
     assert heavy_hitters(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_response_times_by_period_come_from_stored_days(spark, request, which, scratch):
+    base = request.getfixturevalue(which)
+    responses.response_time_trends(spark, base, scratch, until="2024-07-10")
+    before = part_folders(spark, scratch)
+    got = {(r.source, r.unit, r.period_start): r for r in responses.response_time_trends(spark, base, scratch).collect()}
+    after = part_folders(spark, scratch)
+    assert len(after) == 2 and before.items() < after.items()
+    df = brute.load(base, "api_responses").drop_duplicates("response_id")
+    at, periods = df["fetched_at"].dt.tz_convert("UTC").dt.tz_localize(None), set()
+    for unit, period in (("week", "W"), ("month", "M")):
+        for (source, start), rows in df.groupby(["source", at.dt.to_period(period).dt.start_time.dt.date]):
+            r, times = got[source, unit, start], sorted(rows["duration_ms"].dropna())
+            periods.add((source, unit, start))
+            assert r.calls == len(rows)
+            for share, value in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+                assert (value is None) == (not times)
+                if times:
+                    below, upto = sum(t < value for t in times), sum(t <= value for t in times)
+                    assert below - 1 - 0.015 * len(times) <= share * len(times) <= upto + 1 + 0.015 * len(times)
+    assert got.keys() == periods
