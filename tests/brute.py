@@ -71,3 +71,23 @@ _BAD = _Bad()
 
 def is_valid(body):
     return body is not None and parses(body) is not _BAD
+
+
+def chart_movements(responses: pd.DataFrame) -> list[tuple]:
+    """(response_id, artist, track, change, rank, previous_rank) of each poll of a track chart against the one before."""
+    out, charts = [], {}
+    for r in responses.drop_duplicates("response_id").sort_values(["fetched_at", "response_id"]).itertuples():
+        body = parses(r.body)
+        if r.method not in ("chart.gettoptracks", "tag.gettoptracks") or r.http_status != 200 or not isinstance(body, dict) or "error" in body:
+            continue
+        found, now = (body.get("tracks") or {}).get("track") or [], {}
+        for rank, x in enumerate(found if isinstance(found, list) else [found], 1):
+            names = ((x or {}).get("artist") or {}).get("name"), (x or {}).get("name")
+            if None not in names:
+                now.setdefault(names, rank)
+        before = charts.get((r.method, r.request_key), {})
+        for names in now | before:
+            a, b = now.get(names), before.get(names)
+            out.append((r.response_id, *names, "new" if b is None else "out" if a is None else ("same", "down", "up")[(a > b) - (a < b)], a, b))
+        charts[r.method, r.request_key] = now
+    return sorted(out, key=str)

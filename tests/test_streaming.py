@@ -4,11 +4,13 @@ import datetime as dt
 import json
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from encore.sources.schemas import API_RESPONSES, SCROBBLES
-from encore.streaming import landing, plays
+from encore.streaming import charts, landing, plays
+from tests import brute
 
 START = dt.datetime(2024, 3, 1)
 
@@ -99,3 +101,21 @@ def test_responses_land_once(spark, tmp_path):
     assert sorted((r.response_id, r.reason) for r in landing.landed(spark, target).collect()) == [(k, reason(k)) for k in range(12)]
     assert {r.response_id: r.body for r in landing.accepted(spark, target).collect()} == {k: bodies[k % 4] for k in range(12) if not reason(k)}
     assert landing.quarantined(spark, target).count() == sum(bool(reason(k)) for k in range(12))
+
+
+def test_chart_movements_equal_comparisons_of_all_polls(spark, tmp_path):
+    rng, rows = random.Random(8), []
+    name = lambda k: {"name": f"T{k % 3}", "artist": {"name": f"A{k % 2}"}}
+    for k in range(60):
+        found = [rng.choice([name(rng.randrange(9)), name(k), None, {"name": "no artist"}, {"name": None, "artist": {}}])
+                 for _ in range(rng.randrange(12))]
+        tracks = rng.choice([found] * 6 + [name(k), None])
+        body = rng.choice([json.dumps({"tracks": {"track": tracks}})] * 16 + ["{}", "[1]", "cut {", json.dumps({"error": None, "tracks": {"track": found}})])
+        rows.append(dict(response_id=k, source="lastfm", method=rng.choice([*charts.METHODS, "other"]), request_key=rng.choice(["", "tag=a"]),
+                         fetched_at=START + dt.timedelta(hours=k // 2), http_status=rng.choice([200] * 9 + [500]), duration_ms=1, body=body))
+    target = str(tmp_path / "moves")
+    for source in _land(spark, [rows[:20], rows[20:44] + rows[30:35], rows[40:]], API_RESPONSES, str(tmp_path / "in")):
+        charts.start_chart_movements(spark, source, target, str(tmp_path / "checkpoint")).awaitTermination()
+    got = charts.chart_movements(spark, target).collect()
+    assert sorted(((r.response_id, r.artist, r.track, r.change, r.rank, r.previous_rank) for r in got), key=str) == brute.chart_movements(pd.DataFrame(rows))
+    assert {r.fetched_at for r in got} <= {r["fetched_at"] for r in rows} and len({r.change for r in got}) == 5
