@@ -23,7 +23,8 @@ def csv_rows(text: str) -> Iterator[list[str]]:
     return csv.reader(io.StringIO(text, newline=""))
 
 
-def _not_json(name: str) -> None:
+def reject_constant(name: str) -> None:
+    """NaN and Infinity are not JSON."""
     raise ValueError(name)
 
 
@@ -44,7 +45,7 @@ def records_of(text: str | None, kind: str) -> tuple[str | None, list[str | None
         return "no_content", []
     if kind == "json":
         try:
-            found = json.loads(text, parse_constant=_not_json)
+            found = json.loads(text, parse_constant=reject_constant)
         except (ValueError, RecursionError):
             return "invalid_json", []
         if not isinstance(found, list):

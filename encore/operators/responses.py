@@ -6,10 +6,11 @@ then pulled out JVM-side as VARIANT at each method's fixed path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.jsonbody import body_facts, is_array, is_object, number, parsed, scalar_text
+from encore.functions.jsonpaths import json_paths
 
 # Where each API method keeps its records (a JSON path into the body; "$" = the body).
 ENVELOPE_PATHS = {
@@ -155,6 +156,20 @@ def json_path_query(responses: DataFrame) -> DataFrame:
         F.when(tags.isNotNull(), F.size(tags)).cast("int").alias("tag_count"))
 
 
+def response_fields(responses: DataFrame) -> DataFrame:
+    """Which fields the bodies of each source and method have: path, type, how often, in how many responses, and since when.
+
+    An array element's path ends in ``[]``. Bodies that aren't JSON have no fields and don't count.
+    """
+    once = responses.dropDuplicates(["response_id"]).select("source", "method", "fetched_at", json_paths("body").alias("found"))
+    fields = once.select("source", "method", "fetched_at", F.inline("found")).groupBy("source", "method", "path", "type").agg(
+        F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("responses"),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    # Each body has one value at the top, so the rows for "$" add up to all responses.
+    whole = F.sum(F.when(F.col("path") == "$", F.col("responses"))).over(Window.partitionBy("source", "method"))
+    return fields.select("source", "method", "path", "type", "occurrences", "responses", (F.col("responses") / whole).alias("share"), "first_seen", "last_seen")
+
+
 def ingest_metrics(responses: DataFrame) -> DataFrame:
     """Daily calls, failures and latency per source, against the 1% error goal."""
     df = with_facts(responses)

@@ -39,6 +39,11 @@ def json_path_query(spark: SparkSession, base: str) -> DataFrame:
     return ops.json_path_query(Tables(spark, base).api_responses)
 
 
+def profile_response_fields(spark: SparkSession, base: str) -> DataFrame:
+    """The schema of the raw bodies as it was sent: fields, types, frequency and period per source and method."""
+    return ops.response_fields(Tables(spark, base).api_responses)
+
+
 def ingest_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Daily ingestion health per source."""
     return ops.ingest_metrics(Tables(spark, base).api_responses)
