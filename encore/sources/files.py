@@ -67,6 +67,7 @@ def write_json_arrays(df: DataFrame, folder: str, name: str, order: list[str]) -
     df.select(name, F.concat(opening, record, closing).alias("line")).write.partitionBy(name).text(attempt)
     written = snapshots.matching(spark, f"{attempt}/{name}=*/part-*")
     snapshots.replace_files(spark, [(path, f"{folder.rstrip('/')}/{path.split('/')[-2].split('=', 1)[1]}") for path in written])
+    snapshots.remove_own(spark, attempt)
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

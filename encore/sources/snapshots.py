@@ -36,6 +36,12 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths of the files that match ``pattern``."""
     fs, jpath, _ = _fs(spark, pattern)
