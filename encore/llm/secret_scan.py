@@ -3,14 +3,16 @@
 Candidates are whole values that follow a credential's name or a login's colon in a URL, of any length,
 and elsewhere runs of at least 16 characters as keys and tokens have them; long words, ids and
 hashes look the same. The forest judges each by its length, how often it changes between kinds of
-characters, how much of it ordinary words cover, the path it comes from and the words around it.
-It is trained on labelled findings.
+characters, how much of it frequent words of the same documents cover, the path it comes from and the
+words around it. It is trained on labelled findings.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from operator import methodcaller
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
@@ -22,11 +24,6 @@ from pyspark.sql import types as T
 from encore.llm.store import stored
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Common words, word parts and endings of English, German, French and Spanish.
-DICTIONARY = ("the and ing tion ent ment with that from this have not are was for ble ess est ive ous able ity "
-              "der die das und ein sch lich keit heit ung ver ber gen auf mit von zu ich "
-              "les des une que eau eux aux oir ait ais elle ette pour par dans "
-              "los las del con para ado ada idad ci mente ar er es en on or at re in an ed ou ti st nd th he ha").split()
 _NAMES = r"(?:passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer)"
 #: A text without any of these holds no such name, and no login; looking for them first is fast.
 _HINTS = ("passw", "pwd", "secret", "token", "key", "auth", "credential", "bearer", "://")
@@ -43,34 +40,62 @@ VALUE = re.compile(rf"""(?i)(?=[:abcpst])(?:://[^\s/:@]*:(?P<login>[^\s/?#"<>]+)
 #: Values that only stand for one: variables and templates, and without quotes also constants, types, calls, fields and links.
 STANDS_FOR = re.compile(r"\$[A-Z_]+|\$?\{.*\}?|\$\(.*|<.*|%\(?\w*\)?s|[*.]+")
 REFERENCE = re.compile(rf"(?i)none|null|nil|true|false|undefined|str|string|bytes|{_NAMES}|(?:[a-z_]+\.)+[a-z_]+")
-EXAMPLES = re.compile(r"(?i)example|sample|dummy|placeholder|your[_-]|test|xxxx|fake")
+EXAMPLES = re.compile(r"(?i)(?<![a-z])(?:examples?|sample|dummy|placeholder|your|tests?|fake)(?![a-z])|xxxx|EXAMPLE$")
 #: Prefixes that services give to their keys.
 KNOWN_PREFIXES = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-|sk_live_|AIza[A-Za-z0-9_-]{35}$|glpat-")
 
-_WORDS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
+#: Hex digests by their usual lengths, and UUIDs.
+DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+#: Words before a value that say it is a hash or an id, and the part of a link or path before it.
+HARMLESS = re.compile(r"(?i)(?:commit|revision|rev|sha-?\d*|md5|checksum|digest|integrity|hash|etag|uuid|guid|id|blob|tree)\W{0,4}$|[\w.~%-]/$|://\S*$")
+
+_WORD = re.compile(r"[a-z]{4,20}")
+_PART = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 _CHANGES = re.compile(r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Za-z]|(?<=[0-9])[^0-9]")
 _FOUND = "doc_id long, content long, start int, length int, features array<double>, label int"
 
 
-def described(candidate: str, before: str, after: str, path: str) -> tuple[list[float], int | None]:
-    """Features of a candidate, and 1 or 0 where its form alone proves what it is."""
+#: The feature that tells how strongly a name or a service's prefix marks a value as a credential.
+MARKED = 6
+
+
+def described(candidate: str, before: str, after: str, path: str, words: frozenset[str]) -> tuple[list[float], int | None]:
+    """Features of a candidate, and 1 or 0 where its form and the words before it prove what it is."""
     n = len(candidate)
     digits, capitals = sum(c.isdigit() for c in candidate), sum(c.isupper() for c in candidate)
-    assigned = bool(ASSIGNED.search(before))
+    assigned, prefixed = bool(ASSIGNED.search(before)), bool(KNOWN_PREFIXES.match(candidate))
     named = assigned or bool(SECRET_NAMES.search(before))
-    example = bool(EXAMPLES.search(before[-20:] + candidate + after))
-    features = [n, len(_CHANGES.findall(candidate)) / n, sum(map(len, _WORDS.findall(candidate.lower()))) / n, digits / n,
-                capitals / n, len(set(candidate)) / n, (named + assigned) / 2, before[-1:] in ("'", '"', "=", ":"), example,
+    example, harmless = bool(EXAMPLES.search(candidate)), bool(HARMLESS.search(before)) and not named
+    digest = bool(DIGEST.fullmatch(candidate))
+    covered = sum(len(part) for part in _PART.findall(candidate) if part.lower() in words)
+    features = [n, len(_CHANGES.findall(candidate)) / n, covered / n, digits / n, capitals / n, len(set(candidate)) / n,
+                1.0 if assigned or prefixed else named / 2, harmless, digest, example, bool(EXAMPLES.search(before[-20:] + " " + after)),
                 bool(EXAMPLES.search(path)), path.endswith((".md", ".lock", ".svg"))]
-    if not named and digits in (0, n) or not assigned and candidate.isalpha():
+    if example:
+        label = 0
+    elif prefixed or assigned and not (before.rstrip()[-1:] == ":" and candidate.isalpha() and "://" not in before):
+        label = 1
+    elif not named and (digits in (0, n) or harmless or digest) or not assigned and candidate.isalpha():
         label = 0
-    elif example or before.rstrip()[-1:] == ":" and candidate.isalpha() and "://" not in before:
-        label = None
     else:
-        label = 1 if assigned or named and digits and n >= 16 or KNOWN_PREFIXES.match(candidate) else None
+        label = 1 if named and digits and n >= 16 else None
     return [float(x) for x in features], label
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter()
+        for text in batch.column(0):
+            counts.update(map(methodcaller("group"), _WORD.finditer((text.as_py() or "").lower())))
+        yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+
+def frequent_words(docs: DataFrame, most: int = 5_000) -> frozenset[str]:
+    """The ``most`` frequent words of 4 to 20 letters a-z in all texts."""
+    counts = docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return frozenset(r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect())
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """Start and end of each candidate, and where the words that name it begin. No two overlap."""
     done = at = 0
@@ -87,17 +112,20 @@ def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
     yield from ((*run.span(), run.start()) for run in CANDIDATE.finditer(text, done))
 
 
-def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finder(words: frozenset[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     kind = pa.schema([("doc_id", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("length", pa.int32()),
                       ("features", pa.list_(pa.float64())), ("label", pa.int32())])
-    for batch in batches:
-        rows = []
-        for doc, content, text, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            for a, b, name in _candidates(text or ""):
-                features, label = described(text[a:b], text[max(0, min(a - 40, name)):a], text[b:b + 20], path or "")
-                rows.append((doc, content, a, b - a, features, label))
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kind, strict=True)]
-                                         if rows else [pa.array([], f.type) for f in kind], schema=kind)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, content, text, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for a, b, name in _candidates(text or ""):
+                    features, label = described(text[a:b], text[max(0, min(a - 40, name)):a], text[b:b + 20], path or "", words)
+                    rows.append((doc, content, a, b - a, features, label))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kind, strict=True)]
+                                             if rows else [pa.array([], f.type) for f in kind], schema=kind)
+    return found
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, least: float = 0.5, most_examples: int = 20_000) -> DataFrame:
@@ -105,45 +133,63 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, least: floa
 
     ``start`` counts characters from 0; ``content`` is a hash of the text, as ``redacted`` needs it. ``source`` counts
     as the path. ``findings`` has reviewed examples (candidate, before, after, path, is_secret). Without it, candidates of
-    these documents serve whose form proves what they are: known key prefixes and values assigned to
-    names of credentials, against plain words and numbers. The forest is fitted to at most about
-    ``most_examples`` of each class, drawn by hash; it judges all candidates whose form proves nothing, and with
-    ``findings`` all. While one class has no example, only what the form proves is found. Null texts hold nothing.
+    these documents serve that prove what they are: known key prefixes and values assigned to names of credentials,
+    against words, numbers, placeholders, digests, ids and parts of links. Each such credential also serves as a false
+    alarm without its name, since a hash may look just like it. The forest is fitted to at most about ``most_examples``
+    of each class, drawn by hash, and judges all candidates. While one class has no example, only what
+    proves itself is found. Null texts hold nothing.
     """
+    words = frequent_words(docs)
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), "text", "source")
-    found = stored(rows.mapInArrow(_found, _FOUND), "candidates")
-    known = found.where("label is not null") if findings is None else findings.select(_reviewed(
-        "candidate", "before", "after", "path").alias("features"), F.col("is_secret").cast("int").alias("label"))
+    found = stored(rows.mapInArrow(_finder(words), _FOUND), "candidates")
+    if findings is None:
+        known = found.where("label is not null").select("features", "label", F.xxhash64("features", "start").alias("draw"))
+        unnamed = F.transform("features", lambda x, i: F.when(i == MARKED, 0.0).otherwise(x))
+        known = known.union(known.where("label = 1").select(unnamed, F.lit(0), F.xxhash64("draw")))
+    else:
+        features = _reviewer(words)("candidate", "before", "after", "path")
+        known = findings.select(features.alias("features"), F.col("is_secret").cast("int").alias("label"),
+                                F.xxhash64("candidate", "before", "after", "path").alias("draw"))
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     certain = found.where("label = 1").withColumn("probability", F.lit(1.0))
     if min(counts.get(0, 0), counts.get(1, 0)):
-        draw = F.pmod(F.xxhash64("features", F.col("start") if findings is None else F.lit(0)), F.lit(1 << 30)) / (1 << 30)
+        draw = F.pmod("draw", F.lit(1 << 30)) / (1 << 30)
         share = F.when(F.col("label") == 1, most_examples / counts[1]).otherwise(most_examples / counts[0])
         weight = F.when(F.col("label") == 1, max(1.0, counts[0] / counts[1]) ** 0.5).otherwise(1.0)
         examples = known.where(draw < share).select(array_to_vector("features").alias("vector"), F.col("label").cast("double"), weight.alias("weight"))
-        forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=40, maxDepth=6, seed=7).fit(examples)
+        forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=40, maxDepth=6, seed=7,
+                                        featureSubsetStrategy="0.7").fit(examples)
         judged = forest.transform(found.withColumn("vector", array_to_vector("features")))
-        probability = vector_to_array("probability")[1]
-        if findings is None:
-            probability = F.coalesce(F.col("label").cast("double"), probability)
-        certain = judged.withColumn("probability", probability).where(F.col("probability") >= least)
+        certain = judged.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= least)
     return certain.select("doc_id", "content", "start", "length", "probability")
 
 
-@F.arrow_udf(T.ArrayType(T.DoubleType()))
-def _reviewed(candidate: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
-    columns = ([x or "" for x in c.to_pylist()] for c in (candidate, before, after, path))
-    return pa.array([described(*row)[0] if row[0] else [0.0] * 11 for row in zip(*columns, strict=True)], pa.list_(pa.float64()))
+def _reviewer(words: frozenset[str]) -> Callable[..., Column]:
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def reviewed(candidate: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
+        columns = ([x or "" for x in c.to_pylist()] for c in (candidate, before, after, path))
+        return pa.array([described(*row, words)[0] if row[0] else [0.0] * 13 for row in zip(*columns, strict=True)], pa.list_(pa.float64()))
+    return reviewed
 
 
-def redacted(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """Replace what ``find_secrets`` found in the texts by ``mark``; all else stays."""
-    spans = secrets.distinct().groupBy(F.col("doc_id").alias("_doc"), F.col("content").alias("_content")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "length")), asc=False).alias("_spans"))
+@F.arrow_udf(T.StringType())
+def _marked(text: pa.Array, spans: pa.Array, mark: pa.Array) -> pa.Array:
+    """Each text with its spans, in order and without overlap, replaced by its mark."""
+    texts = []
+    for whole, places, sign in zip(text, spans, mark, strict=True):
+        whole, parts, done = whole.as_py(), [], 0
+        for place in places.as_py() or ():
+            parts += whole[done:place["start"]], sign.as_py()
+            done = place["start"] + place["length"]
+        texts.append(whole and "".join(parts) + whole[done:])
+    return pa.array(texts, pa.string())
 
-    def replaced(text: Column, span: Column) -> Column:
-        return F.overlay(text, F.lit(mark), span["start"] + 1, span["length"])
 
+def redacted(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+    """Replace what ``find_secrets`` found in the texts by ``mark``; all else stays."""
+    spans = secrets.select("doc_id", "content", "start", "length").distinct().groupBy(
+        F.col("doc_id").alias("_doc"), F.col("content").alias("_content")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"))
     joined = docs.join(spans.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_content")), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", F.col("text"), replaced))
+    text = F.coalesce(_marked(F.when(F.col("_spans").isNotNull(), F.col("text")), "_spans", F.lit(mark)), "text")
     return joined.withColumn("text", text).drop("_doc", "_content", "_spans")
