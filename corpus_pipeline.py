@@ -17,15 +17,28 @@ from encore.llm.secret_scan import find_secrets, redacted
 from encore.llm.store import stored
 
 
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns ``needed``, and the whole row in ``row``, where no column that a stage adds can replace the row's own."""
+    return docs.select(*needed, F.struct(*docs.columns).alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return scored_quality(docs).where("kept").select(docs.columns)
+    return scored_quality(_packed(docs, "doc_id", "text")).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near copies: the document with the smallest id of each group stays."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Drop near copies: the document with the smallest id of each group stays, one without an id only if none has one.
+
+    Rows with the same id and text are one document, of which one row stays; different texts under one id are
+    different documents. A hash of 64 bits tells them apart.
+    """
+    keyed = _packed(docs, "doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    chosen = (keyed.select("key", "doc_id").distinct().join(groups.distinct().hint("merge"), "key")
+              .groupBy("component_id").agg(first.alias("key")).select("key"))
+    return keyed.select("key", "row").dropDuplicates(["key"]).join(chosen.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +48,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that holds the sources at their target weights."""
-    return mixed_order(docs).repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset").select(docs.columns)
+    mixed = mixed_order(_packed(docs, "doc_id", "text", "source")).select("slot", "offset", "row")
+    return mixed.repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset").select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
