@@ -28,6 +28,28 @@ def test_stages_take_odd_and_empty_tables(spark):
         assert not corpus_pipeline.remove_secrets(spark, docs, "").where("text like '%AKIA%'").count()
 
 
+def test_own_columns_stay(spark):
+    """Columns that stages also use for results keep the documents' values."""
+    own = ["quality", "kept", "slot", "offset", "block", "key", "row"]
+    rows = [(i, f"Plain sentence number {i} has enough different words to stay in every single stage.", "en", "a", 1, *"abcdefg") for i in range(5)]
+    docs = spark.createDataFrame(rows, COLUMNS + "".join(f", `{c}` string" for c in own))
+    for _, stage in STAGES[:-1]:
+        after = stage(spark, docs, "")
+        assert after.columns == docs.columns
+        assert {tuple(r) for r in after.select("doc_id", *own).collect()} <= {(i, *"abcdefg") for i in range(5)}
+        assert after.count()
+
+
+def test_one_of_each_copy_stays(spark):
+    """Repeated rows, copies without an id, and different texts under one id."""
+    one, two, three = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(7, one), (7, one), (7, one), (8, one + " end"), (None, one), (None, two), (None, two), (7, three), (9, None), (9, None), (10, None), (11, "")]
+    docs = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in rows], COLUMNS)
+    after = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(after) == 6
+    assert set(after) == {(7, one), (None, two), (7, three), (9, None), (10, None), (11, "")}
+
+
 def test_ids_keep_the_order_of_the_mixed_table(spark, scratch):
     """Later files are larger, and a scan takes large files first."""
     rows = spark.range(0, 400, 1, 1).selectExpr("id doc_id", "repeat(concat('word', id, ' '), int(1 + id * id / 50)) text",
