@@ -90,10 +90,11 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
 
-def frequent_words(docs: DataFrame, most: int = 5_000) -> frozenset[str]:
-    """The ``most`` frequent words of 4 to 20 letters a-z in all texts."""
-    counts = docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return frozenset(r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect())
+def frequent_words(docs: DataFrame, one_in: int = 20_000) -> frozenset[str]:
+    """Words of 4 to 20 letters a-z that are at least one in ``one_in`` of all such words in the texts, so at most that many."""
+    counts = stored(docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return frozenset(r.word for r in counts.where(F.col("n") * one_in >= total).select("word").collect())
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
